@@ -164,7 +164,7 @@ chg AS (
          j->'source'->>'file' AS binlog_file, (j->'source'->>'pos')::BIGINT AS binlog_pos,
          epoch_ms((j->'source'->>'ts_ms')::BIGINT) AS change_ts
   FROM chg_raw
-  WHERE j->'source'->>'db' = 'shop' AND j->'source'->>'table' = 'product'
+  WHERE (j->'source'->>'db') = 'shop' AND (j->'source'->>'table') = 'product'
 )"""
 
 RANGES_SQL = """
@@ -178,7 +178,7 @@ ranges AS (
 # Dotted IPv4 text to its number, NULL unless four parts 0 to 255.
 IP_NUMBER_SQL = """
 CASE WHEN regexp_full_match({c}, '[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}')
-      AND list_max(list_transform(string_split({c}, '.'), x -> x::INTEGER)) <= 255
+      AND list_max(list_transform(string_split({c}, '.'), lambda x: x::INTEGER)) <= 255
 THEN (string_split({c}, '.')[1]::BIGINT << 24) + (string_split({c}, '.')[2]::BIGINT << 16)
    + (string_split({c}, '.')[3]::BIGINT << 8) + string_split({c}, '.')[4]::BIGINT END"""
 

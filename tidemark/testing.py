@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -24,8 +26,10 @@ def duckdb_result(sql: str, base: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -34,10 +38,12 @@ def _norm(v):
         if v is pd.NaT:
             return None
         return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, np.generic):
+        return _norm(v.item())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
