@@ -56,8 +56,12 @@ def interval_join(
     lower_us: int,
     upper_us: int,
     bucket_us: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join on keys and ``left + lower <= right < left + upper`` (times in microseconds).
+    """Join on keys and ``left + lower <= right < left + upper`` (times in microseconds).
+
+    ``how`` is ``inner`` or ``left``: a left row has one bucket, so it meets
+    each right row at most once and unmatched left rows are kept once.
 
     Left rows get bucket ``floor(left / bucket)``; each right row is repeated
     for every left bucket it can match (a handful), so the equi-join on
@@ -74,7 +78,7 @@ def interval_join(
         rb[right_us] >= lb[left_us] + F.lit(lower_us),
         rb[right_us] < lb[left_us] + F.lit(upper_us),
     ]
-    return lb.join(rb, on=cond, how="inner").drop("_b", "_rb")
+    return lb.join(rb, on=cond, how=how).drop("_b", "_rb")
 
 
 def latest_as_of(

@@ -156,7 +156,7 @@ def category_brand_cube(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-CATEGORY_BRAND_CUBE_UPSERT_SQL = C.with_sql(C.BEHAVIOR_SQL) + """
+CATEGORY_BRAND_CUBE_SQL = C.with_sql(C.BEHAVIOR_SQL) + """
 SELECT coalesce(category_id::VARCHAR, 'NULL') AS cid, coalesce(brand, 'NULL') AS brand,
        grouping(category_id, brand)::INTEGER AS level, sum(money) AS money
 FROM behavior WHERE money IS NOT NULL GROUP BY CUBE (category_id, brand)"""
@@ -211,7 +211,7 @@ def user_behavior_counts(spark: SparkSession, base: str) -> DataFrame:
     return ev.groupBy("user_id", F.col("event_type").alias("behavior")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-USER_BEHAVIOR_COUNTS_UPSERT_SQL = C.with_sql(C.BEHAVIOR_SQL) + """
+USER_BEHAVIOR_COUNTS_SQL = C.with_sql(C.BEHAVIOR_SQL) + """
 SELECT user_id, event_type AS behavior, count(*) AS cnt FROM behavior WHERE event_type IS NOT NULL GROUP BY ALL"""
 
 
@@ -224,7 +224,7 @@ def behavior_rows_for_append(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-BEHAVIOR_TO_JDBC_APPEND_SQL = C.with_sql(C.BEHAVIOR_SQL) + """
+BEHAVIOR_ROWS_FOR_APPEND_SQL = C.with_sql(C.BEHAVIOR_SQL) + """
 SELECT user_id, product_id AS item_id, event_type AS behavior, kafka_ts AS ts, kafka_partition, kafka_offset
 FROM behavior WHERE event_type IS NOT NULL AND event_type <> 'pay'"""
 
@@ -235,7 +235,7 @@ def user_totals(spark: SparkSession, base: str) -> DataFrame:
     return ev.groupBy("user_id").agg(F.sum("money").alias("total"), F.count(F.lit(1)).alias("events"))
 
 
-RESUMABLE_USER_TOTALS_SQL = C.with_sql(C.BEHAVIOR_SQL) + """
+USER_TOTALS_SQL = C.with_sql(C.BEHAVIOR_SQL) + """
 SELECT user_id, sum(money) AS total, count(*) AS events FROM behavior WHERE money IS NOT NULL GROUP BY ALL"""
 
 
