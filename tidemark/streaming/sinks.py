@@ -81,6 +81,9 @@ def deliver_rows(df: DataFrame, factory: Callable[[], RowWriter], epoch_id: int
             writer.close(error)
         yield pd.DataFrame({"task": [pid], "rows": [n], "summary": [writer.summary()]})
 
+    from tidemark.session import ship_package
+
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, "task int, rows long, summary string")
 
 
