@@ -289,3 +289,28 @@ def successful_payments(spark: SparkSession, base: str) -> DataFrame:
 
 SUCCESSFUL_PAYMENTS_SQL = C.with_sql(C.PAYMENTS_SQL) + """
 SELECT payment_id, order_id, pay_time, amount, channel FROM pay WHERE status = 'success'"""
+
+
+GEO_FIELDS = "province STRING, city STRING"
+
+
+def geo_enrich_orders(
+    orders: DataFrame, client_factory, max_in_flight: int = 20, timeout_s: float = 3.0
+) -> DataFrame:
+    """Each order with ``geo_province`` and ``geo_city`` from a reverse geocoding service.
+
+    ``orders`` are decoded orders (see ``order_json_ingest``).  The service is
+    asked with the order's longitude and latitude, once per distinct pair in
+    an Arrow batch, up to ``max_in_flight`` calls at a time per task; see
+    ``operators.service_lookup``.  An order the service cannot answer for
+    keeps NULL place fields and the reason in ``geo_error``.
+    """
+    from pyspark.sql import types as T
+
+    from tidemark.operators.service_lookup import enrich_from_service
+
+    slim = orders.select("oid", "uid", "cid", "money", "ts", "longitude", "latitude")
+    schema = T._parse_datatype_string(GEO_FIELDS)
+    out = enrich_from_service(slim, ["longitude", "latitude"], client_factory, schema,
+                              max_in_flight=max_in_flight, timeout_s=timeout_s, error_col="geo_error")
+    return out.withColumnRenamed("province", "geo_province").withColumnRenamed("city", "geo_city")
