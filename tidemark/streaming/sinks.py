@@ -123,8 +123,22 @@ def jdbc_append(df: DataFrame, url: str, table: str, driver: str | None = None,
     df.write.mode("append").format("jdbc").options(**jdbc_options(url, table, driver, batch_size)).save()
 
 
+# Creates an empty copy of a table's columns and types; the standard form.  MySQL
+# needs "CREATE TABLE {stage} LIKE {table}", PostgreSQL accepts "(LIKE {table})".
+STAGE_DDL = "CREATE TABLE {stage} AS SELECT * FROM {table} WITH NO DATA"
+
+
+def _stage(df: DataFrame, url: str, table: str, stage: str, driver: str | None, batch_size: int, stage_ddl: str) -> None:
+    """Write ``df`` into a fresh stage table with exactly the target's column types (parallel inserts)."""
+    spark = df.sparkSession
+    jdbc_execute(spark, url, [f"DROP TABLE {stage}"], driver, ignore_errors=True)
+    jdbc_execute(spark, url, [stage_ddl.format(stage=stage, table=table)], driver)
+    df.write.mode("append").format("jdbc").options(**jdbc_options(url, stage, driver, batch_size)).save()
+
+
 def jdbc_upsert(
-    df: DataFrame, url: str, table: str, keys: Sequence[str], driver: str | None = None, batch_size: int = 1000
+    df: DataFrame, url: str, table: str, keys: Sequence[str], driver: str | None = None, batch_size: int = 1000,
+    stage_ddl: str = STAGE_DDL,
 ) -> None:
     """Make ``table`` hold the latest value of each key in ``df``: stage in parallel, then one MERGE.
 
@@ -135,8 +149,7 @@ def jdbc_upsert(
     spark = df.sparkSession
     stage = f"{table}_STAGE"
     cols = df.columns
-    jdbc_execute(spark, url, [f"DROP TABLE {stage}"], driver, ignore_errors=True)
-    df.write.mode("overwrite").format("jdbc").options(**jdbc_options(url, stage, driver, batch_size)).save()
+    _stage(df, url, table, stage, driver, batch_size, stage_ddl)
     on = " AND ".join(f"t.{_q(k)} = s.{_q(k)}" for k in keys)
     sets = ", ".join(f"{_q(c)} = s.{_q(c)}" for c in cols if c not in keys)
     ins_cols = ", ".join(_q(c) for c in cols)
@@ -154,7 +167,8 @@ def _q(name: str) -> str:
 
 
 def jdbc_exactly_once(
-    df: DataFrame, url: str, table: str, query_id: str, batch_id: int, driver: str | None = None, batch_size: int = 1000
+    df: DataFrame, url: str, table: str, query_id: str, batch_id: int, driver: str | None = None, batch_size: int = 1000,
+    stage_ddl: str = STAGE_DDL,
 ) -> bool:
     """Publish one micro-batch exactly once: stage it, then move it and record the batch id in one transaction.
 
@@ -167,8 +181,7 @@ def jdbc_exactly_once(
     stage = f"{table}_STAGE"
     if _batch_published(spark, url, ledger, query_id, batch_id, driver):
         return False
-    jdbc_execute(spark, url, [f"DROP TABLE {stage}"], driver, ignore_errors=True)
-    df.write.mode("overwrite").format("jdbc").options(**jdbc_options(url, stage, driver, batch_size)).save()
+    _stage(df, url, table, stage, driver, batch_size, stage_ddl)
     cols = ", ".join(_q(c) for c in df.columns)
     jdbc_execute(
         spark, url,
