@@ -238,3 +238,27 @@ class HashStore:
         raw = spark.read.parquet(f"{self.folder}/{name}")
         w = Window.partitionBy("field").orderBy(F.col("batch").desc())
         return raw.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("field", "value")
+
+
+class KeyedTable:
+    """A table keeping the latest row per key, fed by update-mode micro-batches.
+
+    Each micro-batch is written to its own folder (a replayed batch rewrites
+    the same folder, so replays are harmless); ``read`` takes, per key, the
+    row of the latest batch.  Readers shuffle by the key once.
+    """
+
+    def __init__(self, folder: str, keys: Sequence[str]):
+        self.folder = folder.rstrip("/")
+        self.keys = list(keys)
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.folder}/batch={int(batch_id):012d}")
+
+    def read(self, spark) -> DataFrame:
+        from pyspark.sql import Window
+        from pyspark.sql import functions as F
+
+        raw = spark.read.parquet(self.folder)
+        w = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(F.col("batch").desc())
+        return raw.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
