@@ -262,3 +262,41 @@ class KeyedTable:
         raw = spark.read.parquet(self.folder)
         w = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(F.col("batch").desc())
         return raw.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
+
+
+class RankedTable:
+    """Top-N per group kept current from update-mode aggregates.
+
+    Each micro-batch's changed rows go into a ``KeyedTable``; then only the
+    groups the batch touched are re-ranked from the table's latest rows, and
+    each such group's whole ranking is written again for that batch.  Spark
+    emits no retractions, so a group's newest ranking replaces the older one
+    when read.
+    """
+
+    def __init__(self, folder: str, keys: Sequence[str], groups: Sequence[str], order, n: int, rank: str = "rnk"):
+        self.values = KeyedTable(f"{folder.rstrip('/')}/values", keys)
+        self.folder = f"{folder.rstrip('/')}/rankings"
+        self.groups, self.order, self.n, self.rank = list(groups), list(order), n, rank
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        from tidemark.operators.topn import top_n
+
+        spark = df.sparkSession
+        df = df.persist()
+        try:
+            self.values.write_batch(df, batch_id)
+            touched = df.select(*self.groups).distinct()
+            current = self.values.read(spark).join(touched, self.groups, "left_semi")
+            ranked = top_n(current, self.groups, self.order, self.n, self.rank)
+            ranked.write.mode("overwrite").parquet(f"{self.folder}/batch={int(batch_id):012d}")
+        finally:
+            df.unpersist()
+
+    def read(self, spark) -> DataFrame:
+        from pyspark.sql import Window
+        from pyspark.sql import functions as F
+
+        raw = spark.read.parquet(self.folder)
+        newest = F.max("batch").over(Window.partitionBy(*[F.col(g) for g in self.groups]))
+        return raw.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).drop("_newest", "batch")
