@@ -117,3 +117,22 @@ def test_latest_as_of_with_delete(spark):
     val = F.when(F.col("name").isNotNull(), F.struct(F.col("name").alias("name")))
     out = joins.latest_as_of(facts.select("k", "ts", "p", "o"), changes, "k", ["ts", "p", "o"], val, "c").orderBy("o").collect()
     assert [r.c.name if r.c else None for r in out] == [None, "b", None, None]
+
+
+def test_kafka_records_map_to_the_table_layout_and_back(spark):
+    import datetime as dt
+
+    from tidemark.sources.kafka import from_kafka_records, to_kafka_records
+
+    # Made-up broker records in Kafka's own column layout.
+    ts = dt.datetime(2024, 6, 1, 0, 0, 1)
+    rows = [(None, b"error disk full", "app-log", 0, 7, ts, 0), (b"k", b"hello world", "web-log", 2, 9, ts, 0),
+            (None, None, "web-log", 1, 3, ts, 0)]
+    raw = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    t = from_kafka_records(raw)
+    assert t.columns == ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "payload"]
+    got = sorted(tuple(r) for r in t.collect())
+    assert got[0] == ("app-log", 0, 7, ts, "error disk full") and got[1][4] is None
+    relay = t.withColumnRenamed("payload", "line").where(~F.col("line").startswith("error"))
+    out = to_kafka_records(relay, ["topic", "kafka_partition", "kafka_offset"], "line").collect()
+    assert [(r.key, r.value) for r in out] == [("web-log:2:9", "hello world")]
