@@ -11,6 +11,8 @@ continue exactly where it stopped.
 * ``running_total_with_expiry``: a keyed running total whose state expires a
   fixed time of the arrival clock after its last write, kept with
   ``applyInPandasWithState`` and cleared by an event-time timeout.
+* ``trailing_values``: after every row, the key's last N values or its
+  values of a recent arrival-time span, kept as a list in keyed state.
 * ``interval_join``: a stream-stream join of rows whose times lie within
   bounds of each other; the watermarks let Spark drop state that can no
   longer match.
@@ -87,10 +89,7 @@ def running_total_with_expiry(
         if pdf.empty:
             return
         pdf = pdf.sort_values(order, kind="stable")
-        arrival = pd.to_datetime(pdf[arrival_ts])
-        if getattr(arrival.dt, "tz", None) is not None:
-            arrival = arrival.dt.tz_convert("UTC").dt.tz_localize(None)
-        t_us = (arrival.astype("int64") // 1000).tolist()
+        t_us = _arrival_us(pdf, arrival_ts)
         total, last = (decimal.Decimal(state.get[0]), int(state.get[1])) if state.exists else (None, None)
         running = []
         for v, t in zip(pdf[value].tolist(), t_us):
@@ -109,6 +108,81 @@ def running_total_with_expiry(
     return grouped.applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
 
 
+def _arrival_us(pdf, arrival_ts: str) -> list[int]:
+    import pandas as pd
+
+    arrival = pd.to_datetime(pdf[arrival_ts])
+    if getattr(arrival.dt, "tz", None) is not None:
+        arrival = arrival.dt.tz_convert("UTC").dt.tz_localize(None)
+    return (arrival.astype("int64") // 1000).tolist()
+
+
+def trailing_values(
+    stream: DataFrame,
+    key: str,
+    value: str,
+    arrival_ts: str,
+    order: Sequence[str],
+    last_n: int | None = None,
+    span_us: int | None = None,
+    carry: Sequence[str] = (),
+    out_col: str = "values",
+) -> DataFrame:
+    """After every row, the key's recent non-NULL values of ``value``, oldest first, as text.
+
+    With ``last_n`` the list holds the last ``last_n`` values; with
+    ``span_us`` it holds the values that arrived less than ``span_us`` before
+    the current row (and the row's own).  The list lives in the key's state;
+    with ``span_us`` the state is removed once the watermark on
+    ``arrival_ts`` passes the moment its last entry expires.  Rows of a key
+    are taken in ``order``, which must hold across triggers as well.
+    """
+    import json
+
+    from pyspark.sql import types as T
+
+    if (last_n is None) == (span_us is None):
+        raise ValueError("give exactly one of last_n and span_us")
+    schema = stream.schema
+    carried = [key, *carry]
+    out_schema = T.StructType([schema[c] for c in carried]
+                              + [T.StructField(out_col, T.ArrayType(T.StringType()))])
+    order = list(order)
+
+    def step(key_values, pdfs, state):
+        import pandas as pd
+
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order, kind="stable")
+        items = json.loads(state.get[0]) if state.exists else []
+        lists = []
+        for v, t in zip(pdf[value].astype(str).tolist(), _arrival_us(pdf, arrival_ts)):
+            items.append([t, v])
+            if span_us is not None:
+                cut = 0
+                while items[cut][0] <= t - span_us:
+                    cut += 1
+                del items[:cut]
+            elif len(items) > last_n:
+                del items[: len(items) - last_n]
+            lists.append([x[1] for x in items])
+        state.update((json.dumps(items),))
+        if span_us is not None:
+            state.setTimeoutTimestamp((items[-1][0] + span_us) // 1000 + 1)
+        out = pdf[carried].copy()
+        out[out_col] = lists
+        yield out
+
+    timeout = GroupStateTimeout.EventTimeTimeout if span_us is not None else GroupStateTimeout.NoTimeout
+    grouped = stream.where(F.col(value).isNotNull()).groupBy(key)
+    return grouped.applyInPandasWithState(step, out_schema, "items STRING", "append", timeout)
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
