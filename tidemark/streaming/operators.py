@@ -13,6 +13,9 @@ continue exactly where it stopped.
   ``applyInPandasWithState`` and cleared by an event-time timeout.
 * ``trailing_values``: after every row, the key's last N values or its
   values of a recent arrival-time span, kept as a list in keyed state.
+* ``keyed_fold`` and its uses ``running_two_level``, ``count_windows`` and
+  ``running_changelog``: per-key folds over rows in arrival order, with the
+  fold's state kept between triggers.
 * ``interval_join``: a stream-stream join of rows whose times lie within
   bounds of each other; the watermarks let Spark drop state that can no
   longer match.
@@ -183,6 +186,131 @@ def trailing_values(
     return grouped.applyInPandasWithState(step, out_schema, "items STRING", "append", timeout)
 
 
+def keyed_fold(stream: DataFrame, keys: Sequence[str], order: Sequence[str], out_schema, state_schema: str, fold,
+               where: Column | None = None) -> DataFrame:
+    """Fold each key's rows, in ``order``, through ``fold(pdf, state) -> (out_pdf, new_state)``.
+
+    ``state`` is the tuple last returned for the key (None at first) and is
+    kept in the query's state store, so it carries over triggers and
+    restarts.  ``fold`` gets one key's rows of one trigger, sorted.  State
+    has no timeout: use it for state bounded per key.
+    """
+    order = list(order)
+
+    def step(key_values, pdfs, state):
+        import pandas as pd
+
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if pdf.empty:
+            return
+        out, new_state = fold(pdf.sort_values(order, kind="stable").reset_index(drop=True),
+                              tuple(state.get) if state.exists else None)
+        state.update(new_state)
+        yield out
+
+    src = stream.where(where) if where is not None else stream
+    return src.groupBy(*keys).applyInPandasWithState(step, out_schema, state_schema, "append",
+                                                     GroupStateTimeout.NoTimeout)
+
+
+def _schema(stream: DataFrame, cols: Sequence[str], extra: str):
+    from pyspark.sql import types as T
+
+    extra_fields = T._parse_datatype_string(extra).fields if extra else []
+    return T.StructType([stream.schema[c] for c in cols] + list(extra_fields))
+
+
+def running_two_level(stream: DataFrame, outer: str, inner: str, value: str, order: Sequence[str],
+                      carry: Sequence[str] = ()) -> DataFrame:
+    """After every row, the running total of its (outer, inner) key and of its outer key.
+
+    Keyed by the outer key; its state is a map of inner key to total plus the
+    outer total, all decimal.  Rows with a NULL key part or value are skipped.
+    """
+    import json
+
+    cols = [*carry, outer, inner]
+
+    def fold(pdf, state):
+        from decimal import Decimal
+
+        inner_totals = {k: Decimal(v) for k, v in json.loads(state[0]).items()} if state else {}
+        total = Decimal(state[1]) if state else Decimal(0)
+        inner_out, outer_out = [], []
+        for k, v in zip(pdf[inner].tolist(), pdf[value].tolist()):
+            d = Decimal(repr(float(v)))
+            inner_totals[k] = inner_totals.get(k, Decimal(0)) + d
+            total += d
+            inner_out.append(float(inner_totals[k]))
+            outer_out.append(float(total))
+        out = pdf[cols].copy()
+        out[f"{inner}_total"], out[f"{outer}_total"] = inner_out, outer_out
+        return out, (json.dumps({k: str(v) for k, v in inner_totals.items()}), str(total))
+
+    schema = _schema(stream, cols, f"{inner}_total DOUBLE, {outer}_total DOUBLE")
+    where = F.col(outer).isNotNull() & F.col(inner).isNotNull() & F.col(value).isNotNull()
+    return keyed_fold(stream, [outer], order, schema, "inner STRING, total STRING", fold, where)
+
+
+def count_windows(stream: DataFrame, key: str, value: str, order: Sequence[str], size: int,
+                  last_cols: Sequence[str] = ()) -> DataFrame:
+    """Sum of ``value`` over each full group of ``size`` consecutive rows of a key; a partial group waits.
+
+    Emits the key, the group number (from 1), the sum and the ``last_cols``
+    of the group's last row (prefixed ``last_``).  The state is the open
+    group: its number, row count and running sum.
+    """
+
+    def fold(pdf, state):
+        import pandas as pd
+
+        window_no, count, total = (int(state[0]), int(state[1]), float(state[2])) if state else (1, 0, 0.0)
+        rows = []
+        keys = pdf[key].tolist()
+        lasts = pdf[list(last_cols)].itertuples(index=False, name=None)
+        for k, v, last in zip(keys, pdf[value].tolist(), lasts):
+            count, total = count + 1, total + float(v)
+            if count == size:
+                rows.append((k, window_no, total, *last))
+                window_no, count, total = window_no + 1, 0, 0.0
+        out = pd.DataFrame(rows, columns=[key, "window_no", value, *[f"last_{c}" for c in last_cols]])
+        return out, (window_no, count, total)
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType([stream.schema[key], T.StructField("window_no", T.LongType()),
+                           T.StructField(value, T.DoubleType())]
+                          + [T.StructField(f"last_{c}", stream.schema[c].dataType) for c in last_cols])
+    return keyed_fold(stream, [key], order, schema, "window_no LONG, count LONG, total DOUBLE", fold,
+                      F.col(value).isNotNull())
+
+
+def running_changelog(stream: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
+    """The changelog of a key's running total: ``+I`` for its first row, then ``-U`` old and ``+U`` new."""
+
+    def fold(pdf, state):
+        from decimal import Decimal
+
+        import pandas as pd
+
+        n, total = (int(state[0]), Decimal(state[1])) if state else (0, Decimal(0))
+        rows = []
+        for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
+            n += 1
+            before, total = total, total + Decimal(repr(float(v)))
+            if n == 1:
+                rows.append((k, n, "+I", float(total)))
+            else:
+                rows += [(k, n, "-U", float(before)), (k, n, "+U", float(total))]
+        return pd.DataFrame(rows, columns=[key, "n", "op", "total"]), (n, str(total))
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType([stream.schema[key], T.StructField("n", T.LongType()),
+                           T.StructField("op", T.StringType()), T.StructField("total", T.DoubleType())])
+    return keyed_fold(stream, [key], order, schema, "n LONG, total STRING", fold, F.col(value).isNotNull())
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
