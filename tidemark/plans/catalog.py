@@ -26,18 +26,27 @@ SELECT op, id, before_name, after_name, before_price, after_price, after_categor
        binlog_file, binlog_pos, change_ts FROM chg"""
 
 
-def current_products(changes: DataFrame) -> DataFrame:
-    """The current table from decoded changes: the last event per id by log position, deletes removed."""
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last change event per id by log position: id, op, after, binlog_file, binlog_pos."""
     pos = F.struct(F.col("binlog_file"), F.col("binlog_pos"))
-    last = changes.groupBy("id").agg(F.max_by(F.struct("op", "after"), pos).alias("_last"))
-    live = last.where(F.col("_last.op") != "d")
-    a = F.col("_last.after")
-    return live.select(
+    last = changes.groupBy("id").agg(F.max_by(F.struct("op", "after", "binlog_file", "binlog_pos"), pos).alias("_l"))
+    return last.select("id", "_l.op", "_l.after", "_l.binlog_file", "_l.binlog_pos")
+
+
+def live_rows(last: DataFrame) -> DataFrame:
+    """Product rows from the last change per id, deletes removed."""
+    a = F.col("after")
+    return last.where(F.col("op") != "d").select(
         "id", a["name"].alias("name"), a["category_id"].alias("category_id"), a["brand"].alias("brand"),
         a["price"].alias("price"), F.timestamp_millis(a["updated_at"]).alias("updated_at"),
     )
 
 
+def current_products(changes: DataFrame) -> DataFrame:
+    """The current table from decoded changes: the last event per id by log position, deletes removed."""
+    return live_rows(last_changes(changes))
+
+
 def product_table_from_cdc(spark: SparkSession, base: str) -> DataFrame:
     """The current product table rebuilt from its change events (inserts, updates, deletes)."""
     return current_products(C.product_changes(spark, base))

@@ -245,22 +245,27 @@ class KeyedTable:
 
     Each micro-batch is written to its own folder (a replayed batch rewrites
     the same folder, so replays are harmless); ``read`` takes, per key, the
-    row of the latest batch.  Readers shuffle by the key once.
+    row with the highest ``version`` (for changes that may arrive out of
+    order, such as a log position), else the row of the latest batch.
+    Readers shuffle by the key once.
     """
 
-    def __init__(self, folder: str, keys: Sequence[str]):
+    def __init__(self, folder: str, keys: Sequence[str], version: Sequence[str] = ()):
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
+        self.version = list(version)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder}/batch={int(batch_id):012d}")
 
     def read(self, spark) -> DataFrame:
+        """The newest row per key: highest ``version`` columns if given, then the latest batch."""
         from pyspark.sql import Window
         from pyspark.sql import functions as F
 
         raw = spark.read.parquet(self.folder)
-        w = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(F.col("batch").desc())
+        newest = [F.col(c).desc() for c in self.version] + [F.col("batch").desc()]
+        w = Window.partitionBy(*[F.col(k) for k in self.keys]).orderBy(*newest)
         return raw.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
 
 
@@ -300,3 +305,11 @@ class RankedTable:
         raw = spark.read.parquet(self.folder)
         newest = F.max("batch").over(Window.partitionBy(*[F.col(g) for g in self.groups]))
         return raw.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).drop("_newest", "batch")
+
+
+def append_batch_folders(folder: str):
+    """A ``foreachBatch`` writer appending each micro-batch as its own folder; a replayed batch replaces itself."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={int(batch_id):012d}")
+
+    return write
