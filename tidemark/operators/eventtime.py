@@ -15,19 +15,26 @@ from tidemark.operators.scan import running
 from tidemark.sources.records import ARRIVAL_ORDER
 
 
-def watermark_column(df: DataFrame, event_ts: str, delay_us: int, name: str = "watermark", rows_per_segment: int | None = None) -> DataFrame:
-    """Add the watermark current when each row arrived (NULL before any event time arrived)."""
+def watermark_column(df: DataFrame, event_ts: str, delay_us: int, name: str = "watermark", rows_per_segment: int | None = None,
+                     start_us: int | None = None) -> DataFrame:
+    """Add the watermark current when each row arrived (NULL before any event time arrived).
+
+    ``start_us`` is the largest event time (epoch microseconds) seen before
+    ``df`` begins, for a stream's micro-batch that continues earlier ones.
+    """
     kw = {} if rows_per_segment is None else {"rows_per_segment": rows_per_segment}
     order = [F.col(c).asc() for c in ARRIVAL_ORDER]
     out = running(
         df, [], order, {"_wm_us": ("max", F.unix_micros(F.col(event_ts)))}, F.unix_micros(F.col("kafka_ts")), exclusive=True, **kw
     )
-    return out.withColumn(name, F.timestamp_micros(F.col("_wm_us") - F.lit(delay_us))).drop("_wm_us")
+    mark = F.col("_wm_us") if start_us is None else F.greatest(F.col("_wm_us"), F.lit(int(start_us)))
+    return out.withColumn(name, F.timestamp_micros(mark - F.lit(delay_us))).drop("_wm_us")
 
 
-def mark_late(df: DataFrame, event_ts: str, delay_us: int, window_end: str, rows_per_segment: int | None = None) -> DataFrame:
+def mark_late(df: DataFrame, event_ts: str, delay_us: int, window_end: str, rows_per_segment: int | None = None,
+              start_us: int | None = None) -> DataFrame:
     """Add ``watermark`` and ``is_late`` (window end at or before the watermark when the row arrived)."""
-    out = watermark_column(df, event_ts, delay_us, rows_per_segment=rows_per_segment)
+    out = watermark_column(df, event_ts, delay_us, rows_per_segment=rows_per_segment, start_us=start_us)
     return out.withColumn("is_late", F.coalesce(F.col(window_end) <= F.col("watermark"), F.lit(False)))
 
 

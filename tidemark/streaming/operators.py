@@ -19,6 +19,9 @@ continue exactly where it stopped.
 * ``interval_join``: a stream-stream join of rows whose times lie within
   bounds of each other; the watermarks let Spark drop state that can no
   longer match.
+* ``LateRowSplitter``: a ``foreachBatch`` writer that marks each row late
+  or on time by the watermark current at its own arrival, carrying the
+  high-water mark from batch to batch, and writes the two parts apart.
 * ``run_available``: run a query over everything available now, then stop.
 """
 
@@ -331,6 +334,49 @@ def interval_join(
     return left.join(right, on=cond, how="inner")
 
 
+class LateRowSplitter:
+    """Split micro-batches into on-time and late rows by the watermark at each row's arrival.
+
+    The watermark at a row is the largest event time among rows that arrived
+    before it, in this micro-batch or earlier ones, minus ``delay_us``; a row
+    is late when ``window_end`` is at or before it.  Within a batch this is the
+    running maximum of the batch table (``operators.eventtime``); between
+    batches the high-water mark is stored per batch id under ``folder``, so a
+    replayed batch sees the same mark and splits the same way.  Spark's own
+    watermark moves only between micro-batches and drops late rows silently;
+    this keeps them, per row.
+    """
+
+    def __init__(self, folder: str, event_ts: str, delay_us: int, window_end: str, on_time, late):
+        self.folder = folder.rstrip("/")
+        self.event_ts, self.delay_us, self.window_end = event_ts, delay_us, window_end
+        self.on_time, self.late = on_time, late
+
+    def _mark_before(self, spark, batch_id: int) -> int | None:
+        import glob as _glob
+
+        if not _glob.glob(f"{self.folder}/batch=*"):
+            return None
+        row = spark.read.parquet(self.folder).where(F.col("batch") < batch_id).agg(F.max("mark_us")).first()
+        return row[0]
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from tidemark.operators.eventtime import mark_late
+
+        spark = batch.sparkSession
+        before = self._mark_before(spark, batch_id)
+        marked = mark_late(batch, self.event_ts, self.delay_us, self.window_end, start_us=before).persist()
+        try:
+            self.late(marked.where(F.col("is_late")), batch_id)
+            self.on_time(marked.where(~F.col("is_late")), batch_id)
+            top = marked.agg(F.max(F.unix_micros(F.col(self.event_ts)))).first()[0]
+            mark = max(x for x in (before, top) if x is not None) if (before, top) != (None, None) else None
+            spark.createDataFrame([(mark,)], "mark_us LONG").write.mode("overwrite").parquet(
+                f"{self.folder}/batch={int(batch_id):012d}")
+        finally:
+            marked.unpersist()
+
+
 def run_available(df: DataFrame, checkpoint: str, output_mode: str = "append", path: str | None = None,
                   batch_writer=None, timeout_s: int = 1800) -> None:
     """Process everything available now, then stop; a later call with the same checkpoint continues.
