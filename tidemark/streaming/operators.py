@@ -13,8 +13,8 @@ continue exactly where it stopped.
   ``applyInPandasWithState`` and cleared by an event-time timeout.
 * ``trailing_values``: after every row, the key's last N values or its
   values of a recent arrival-time span, kept as a list in keyed state.
-* ``keyed_fold`` and its uses ``running_two_level``, ``count_windows`` and
-  ``running_changelog``: per-key folds over rows in arrival order, with the
+* ``keyed_fold`` and its uses ``running_sum``, ``running_max``,
+  ``running_two_level``, ``count_windows`` and ``running_changelog``: per-key folds over rows in arrival order, with the
   fold's state kept between triggers.
 * ``interval_join``: a stream-stream join of rows whose times lie within
   bounds of each other; the watermarks let Spark drop state that can no
@@ -223,6 +223,52 @@ def _schema(stream: DataFrame, cols: Sequence[str], extra: str):
     return T.StructType([stream.schema[c] for c in cols] + list(extra_fields))
 
 
+def running_sum(stream: DataFrame, key: str, value: str, order: Sequence[str], carry: Sequence[str] = (),
+                out_col: str = "running_total") -> DataFrame:
+    """After every row with a value, the key's total so far (summed in decimal, returned as double)."""
+    cols = [*carry, key, value]
+
+    def fold(pdf, state):
+        from decimal import Decimal
+
+        total = Decimal(state[0]) if state else Decimal(0)
+        out_values = []
+        for v in pdf[value].tolist():
+            total += Decimal(repr(float(v)))
+            out_values.append(float(total))
+        out = pdf[cols].copy()
+        out[out_col] = out_values
+        return out, (str(total),)
+
+    return keyed_fold(stream, [key], order, _schema(stream, cols, f"{out_col} DOUBLE"), "total STRING", fold,
+                      F.col(value).isNotNull())
+
+
+def running_max(stream: DataFrame, key: str, value: str, holder: str, order: Sequence[str], carry: Sequence[str] = (),
+                out_col: str = "max_value", holder_col: str = "max_holder") -> DataFrame:
+    """After every row with a value, the key's largest value so far and the first row's ``holder`` that reached it."""
+    cols = [*carry, key]
+
+    def fold(pdf, state):
+        best, who = (float(state[0]), state[1]) if state else (None, None)
+        maxes, holders = [], []
+        for v, h in zip(pdf[value].tolist(), pdf[holder].tolist()):
+            if best is None or float(v) > best:
+                best, who = float(v), h
+            maxes.append(best)
+            holders.append(who)
+        out = pdf[cols].copy()
+        out[out_col], out[holder_col] = maxes, holders
+        return out, (best, who)
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType([stream.schema[c] for c in cols] + [T.StructField(out_col, T.DoubleType()),
+                                                               T.StructField(holder_col, stream.schema[holder].dataType)])
+    state = f"best DOUBLE, holder {stream.schema[holder].dataType.simpleString()}"
+    return keyed_fold(stream, [key], order, schema, state, fold, F.col(value).isNotNull())
+
+
 def running_two_level(stream: DataFrame, outer: str, inner: str, value: str, order: Sequence[str],
                       carry: Sequence[str] = ()) -> DataFrame:
     """After every row, the running total of its (outer, inner) key and of its outer key.
