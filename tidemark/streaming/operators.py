@@ -54,6 +54,51 @@ def windowed_totals(
                       *[c for c in out.columns if c not in ("w", *keys)])
 
 
+class _Rows:
+    """One key's rows of one trigger, as numpy columns sorted along ``order``.
+
+    pandas per-call costs (sorting a frame, converting timestamps, copying)
+    dominate small groups, so the rows are sorted once with ``np.lexsort``
+    and read column by column.
+    """
+
+    def __init__(self, pdfs, order: Sequence[str]):
+        import numpy as np
+        import pandas as pd
+
+        chunks = list(pdfs)
+        self.pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+        self.n = len(self.pdf)
+        self.idx = None
+        if self.n > 1:
+            self.idx = np.lexsort([self._raw(c) for c in reversed(list(order))])
+
+    def _raw(self, name: str):
+        import pandas as pd
+
+        s = self.pdf[name]
+        if pd.api.types.is_datetime64_any_dtype(s.dtype):
+            if getattr(s.dtype, "tz", None) is not None:
+                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
+            return s.to_numpy(dtype="datetime64[us]").astype("int64")
+        return s.to_numpy()
+
+    def col(self, name: str):
+        a = self.pdf[name].to_numpy()
+        return a if self.idx is None else a[self.idx]
+
+    def micros(self, name: str):
+        a = self._raw(name)
+        return a if self.idx is None else a[self.idx]
+
+    def frame(self, cols: Sequence[str], **extra):
+        import pandas as pd
+
+        data = {c: self.col(c) for c in cols}
+        data.update(extra)
+        return pd.DataFrame(data)
+
+
 def running_total_with_expiry(
     stream: DataFrame,
     key: str,
@@ -86,19 +131,15 @@ def running_total_with_expiry(
     def step(key_values, pdfs, state):
         import decimal
 
-        import pandas as pd
-
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
+        rows = _Rows(pdfs, order)
+        if rows.n == 0:
             return
-        pdf = pdf.sort_values(order, kind="stable")
-        t_us = _arrival_us(pdf, arrival_ts)
         total, last = (decimal.Decimal(state.get[0]), int(state.get[1])) if state.exists else (None, None)
         running = []
-        for v, t in zip(pdf[value].tolist(), t_us):
+        for v, t in zip(rows.col(value).tolist(), rows.micros(arrival_ts).tolist()):
             if last is None or t - last >= ttl_us:
                 total = decimal.Decimal(0)
             total += decimal.Decimal(repr(float(v)))
@@ -106,23 +147,12 @@ def running_total_with_expiry(
             running.append(float(total))
         state.update((str(total), last))
         state.setTimeoutTimestamp((last + ttl_us) // 1000 + 1)
-        out = pdf[carried].copy()
-        out[out_col] = running
-        yield out
+        yield rows.frame(carried, **{out_col: running})
 
     grouped = stream.where(F.col(value).isNotNull()).groupBy(key)
     return grouped.applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def _arrival_us(pdf, arrival_ts: str) -> list[int]:
-    import pandas as pd
-
-    arrival = pd.to_datetime(pdf[arrival_ts])
-    if getattr(arrival.dt, "tz", None) is not None:
-        arrival = arrival.dt.tz_convert("UTC").dt.tz_localize(None)
-    return (arrival.astype("int64") // 1000).tolist()
-
-
 def trailing_values(
     stream: DataFrame,
     key: str,
@@ -144,6 +174,7 @@ def trailing_values(
     are taken in ``order``, which must hold across triggers as well.
     """
     import json
+    from collections import deque
 
     from pyspark.sql import types as T
 
@@ -156,33 +187,26 @@ def trailing_values(
     order = list(order)
 
     def step(key_values, pdfs, state):
-        import pandas as pd
-
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
+        rows = _Rows(pdfs, order)
+        if rows.n == 0:
             return
-        pdf = pdf.sort_values(order, kind="stable")
-        items = json.loads(state.get[0]) if state.exists else []
+        items = deque(json.loads(state.get[0])) if state.exists else deque()
         lists = []
-        for v, t in zip(pdf[value].astype(str).tolist(), _arrival_us(pdf, arrival_ts)):
-            items.append([t, v])
+        for v, t in zip(rows.col(value).tolist(), rows.micros(arrival_ts).tolist()):
+            items.append((t, str(v)))
             if span_us is not None:
-                cut = 0
-                while items[cut][0] <= t - span_us:
-                    cut += 1
-                del items[:cut]
+                while items[0][0] <= t - span_us:
+                    items.popleft()
             elif len(items) > last_n:
-                del items[: len(items) - last_n]
+                items.popleft()
             lists.append([x[1] for x in items])
-        state.update((json.dumps(items),))
+        state.update((json.dumps(list(items)),))
         if span_us is not None:
             state.setTimeoutTimestamp((items[-1][0] + span_us) // 1000 + 1)
-        out = pdf[carried].copy()
-        out[out_col] = lists
-        yield out
+        yield rows.frame(carried, **{out_col: lists})
 
     timeout = GroupStateTimeout.EventTimeTimeout if span_us is not None else GroupStateTimeout.NoTimeout
     grouped = stream.where(F.col(value).isNotNull()).groupBy(key)
@@ -191,23 +215,20 @@ def trailing_values(
 
 def keyed_fold(stream: DataFrame, keys: Sequence[str], order: Sequence[str], out_schema, state_schema: str, fold,
                where: Column | None = None) -> DataFrame:
-    """Fold each key's rows, in ``order``, through ``fold(pdf, state) -> (out_pdf, new_state)``.
+    """Fold each key's rows, in ``order``, through ``fold(rows, state) -> (out_pdf, new_state)``.
 
+    ``rows`` holds one key's rows of one trigger, sorted (see ``_Rows``);
     ``state`` is the tuple last returned for the key (None at first) and is
     kept in the query's state store, so it carries over triggers and
-    restarts.  ``fold`` gets one key's rows of one trigger, sorted.  State
-    has no timeout: use it for state bounded per key.
+    restarts.  State has no timeout: use it for state bounded per key.
     """
     order = list(order)
 
     def step(key_values, pdfs, state):
-        import pandas as pd
-
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
+        rows = _Rows(pdfs, order)
+        if rows.n == 0:
             return
-        out, new_state = fold(pdf.sort_values(order, kind="stable").reset_index(drop=True),
-                              tuple(state.get) if state.exists else None)
+        out, new_state = fold(rows, tuple(state.get) if state.exists else None)
         state.update(new_state)
         yield out
 
@@ -228,17 +249,15 @@ def running_sum(stream: DataFrame, key: str, value: str, order: Sequence[str], c
     """After every row with a value, the key's total so far (summed in decimal, returned as double)."""
     cols = [*carry, key, value]
 
-    def fold(pdf, state):
+    def fold(rows, state):
         from decimal import Decimal
 
         total = Decimal(state[0]) if state else Decimal(0)
         out_values = []
-        for v in pdf[value].tolist():
+        for v in rows.col(value).tolist():
             total += Decimal(repr(float(v)))
             out_values.append(float(total))
-        out = pdf[cols].copy()
-        out[out_col] = out_values
-        return out, (str(total),)
+        return rows.frame(cols, **{out_col: out_values}), (str(total),)
 
     return keyed_fold(stream, [key], order, _schema(stream, cols, f"{out_col} DOUBLE"), "total STRING", fold,
                       F.col(value).isNotNull())
@@ -249,17 +268,15 @@ def running_max(stream: DataFrame, key: str, value: str, holder: str, order: Seq
     """After every row with a value, the key's largest value so far and the first row's ``holder`` that reached it."""
     cols = [*carry, key]
 
-    def fold(pdf, state):
+    def fold(rows, state):
         best, who = (float(state[0]), state[1]) if state else (None, None)
         maxes, holders = [], []
-        for v, h in zip(pdf[value].tolist(), pdf[holder].tolist()):
+        for v, h in zip(rows.col(value).tolist(), rows.col(holder).tolist()):
             if best is None or float(v) > best:
                 best, who = float(v), h
             maxes.append(best)
             holders.append(who)
-        out = pdf[cols].copy()
-        out[out_col], out[holder_col] = maxes, holders
-        return out, (best, who)
+        return rows.frame(cols, **{out_col: maxes, holder_col: holders}), (best, who)
 
     from pyspark.sql import types as T
 
@@ -280,20 +297,19 @@ def running_two_level(stream: DataFrame, outer: str, inner: str, value: str, ord
 
     cols = [*carry, outer, inner]
 
-    def fold(pdf, state):
+    def fold(rows, state):
         from decimal import Decimal
 
         inner_totals = {k: Decimal(v) for k, v in json.loads(state[0]).items()} if state else {}
         total = Decimal(state[1]) if state else Decimal(0)
         inner_out, outer_out = [], []
-        for k, v in zip(pdf[inner].tolist(), pdf[value].tolist()):
+        for k, v in zip(rows.col(inner).tolist(), rows.col(value).tolist()):
             d = Decimal(repr(float(v)))
             inner_totals[k] = inner_totals.get(k, Decimal(0)) + d
             total += d
             inner_out.append(float(inner_totals[k]))
             outer_out.append(float(total))
-        out = pdf[cols].copy()
-        out[f"{inner}_total"], out[f"{outer}_total"] = inner_out, outer_out
+        out = rows.frame(cols, **{f"{inner}_total": inner_out, f"{outer}_total": outer_out})
         return out, (json.dumps({k: str(v) for k, v in inner_totals.items()}), str(total))
 
     schema = _schema(stream, cols, f"{inner}_total DOUBLE, {outer}_total DOUBLE")
@@ -310,20 +326,19 @@ def count_windows(stream: DataFrame, key: str, value: str, order: Sequence[str],
     group: its number, row count and running sum.
     """
 
-    def fold(pdf, state):
+    def fold(rows, state):
         import pandas as pd
 
         window_no, count, total = (int(state[0]), int(state[1]), float(state[2])) if state else (1, 0, 0.0)
-        rows = []
-        keys = pdf[key].tolist()
-        lasts = pdf[list(last_cols)].itertuples(index=False, name=None)
-        for k, v, last in zip(keys, pdf[value].tolist(), lasts):
+        out = []
+        lasts = zip(*[rows.col(c).tolist() for c in last_cols]) if last_cols else iter(lambda: (), None)
+        for k, v, last in zip(rows.col(key).tolist(), rows.col(value).tolist(), lasts):
             count, total = count + 1, total + float(v)
             if count == size:
-                rows.append((k, window_no, total, *last))
+                out.append((k, window_no, total, *last))
                 window_no, count, total = window_no + 1, 0, 0.0
-        out = pd.DataFrame(rows, columns=[key, "window_no", value, *[f"last_{c}" for c in last_cols]])
-        return out, (window_no, count, total)
+        frame = pd.DataFrame(out, columns=[key, "window_no", value, *[f"last_{c}" for c in last_cols]])
+        return frame, (window_no, count, total)
 
     from pyspark.sql import types as T
 
@@ -337,21 +352,21 @@ def count_windows(stream: DataFrame, key: str, value: str, order: Sequence[str],
 def running_changelog(stream: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
     """The changelog of a key's running total: ``+I`` for its first row, then ``-U`` old and ``+U`` new."""
 
-    def fold(pdf, state):
+    def fold(rows, state):
         from decimal import Decimal
 
         import pandas as pd
 
         n, total = (int(state[0]), Decimal(state[1])) if state else (0, Decimal(0))
-        rows = []
-        for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
+        out = []
+        for k, v in zip(rows.col(key).tolist(), rows.col(value).tolist()):
             n += 1
             before, total = total, total + Decimal(repr(float(v)))
             if n == 1:
-                rows.append((k, n, "+I", float(total)))
+                out.append((k, n, "+I", float(total)))
             else:
-                rows += [(k, n, "-U", float(before)), (k, n, "+U", float(total))]
-        return pd.DataFrame(rows, columns=[key, "n", "op", "total"]), (n, str(total))
+                out += [(k, n, "-U", float(before)), (k, n, "+U", float(total))]
+        return pd.DataFrame(out, columns=[key, "n", "op", "total"]), (n, str(total))
 
     from pyspark.sql import types as T
 
