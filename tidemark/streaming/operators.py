@@ -8,6 +8,8 @@ continue exactly where it stopped.
 
 * ``windowed_totals``: event-time window aggregates with a watermark; rows
   older than the watermark are dropped, as late data is.
+* ``gap_sessions``: sessions per key on a forward-moving clock, the open
+  session in keyed state, emitted in update mode.
 * ``running_total_with_expiry``: a keyed running total whose state expires a
   fixed time of the arrival clock after its last write, kept with
   ``applyInPandasWithState`` and cleared by an event-time timeout.
@@ -99,6 +101,56 @@ class _Rows:
         return pd.DataFrame(data)
 
 
+def gap_sessions(stream: DataFrame, key: str, clock: str, gap_us: int, order: Sequence[str]) -> DataFrame:
+    """Per key, sessions on a forward-moving clock (such as arrival), closed by more than ``gap_us`` of silence.
+
+    The open session (start, last time, rows) is the key's state.  Each
+    trigger emits every session it closed and the still-open one with its
+    count so far, as ``key, session_start, session_end, events`` (end = last
+    time + gap), so a sink keyed by (key, session_start) ends with the final
+    sessions.  The state is removed once the watermark on ``clock`` passes
+    the open session's end.  Spark's own ``session_window`` supports only
+    append mode, which never emits sessions still open when input stops.
+    """
+    from pyspark.sql import types as T
+
+    out_schema = T.StructType([stream.schema[key], T.StructField("session_start", T.TimestampType()),
+                               T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType())])
+    order = list(order)
+
+    def step(key_values, pdfs, state):
+        import pandas as pd
+
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = _Rows(pdfs, order)
+        if rows.n == 0:
+            return
+        start, last, n = (int(state.get[0]), int(state.get[1]), int(state.get[2])) if state.exists else (None, None, 0)
+        out = []
+        for t in rows.micros(clock).tolist():
+            if last is not None and t - last > gap_us:
+                out.append((start, last + gap_us, n))
+                start, n = None, 0
+            if start is None:
+                start = t
+            last, n = t, n + 1
+        out.append((start, last + gap_us, n))
+        state.update((start, last, n))
+        state.setTimeoutTimestamp((last + gap_us) // 1000 + 1)
+        k = key_values[0]
+        yield pd.DataFrame({
+            key: [k] * len(out),
+            "session_start": pd.to_datetime([o[0] for o in out], unit="us"),
+            "session_end": pd.to_datetime([o[1] for o in out], unit="us"),
+            "events": [o[2] for o in out],
+        })
+
+    return stream.groupBy(key).applyInPandasWithState(step, out_schema, "start LONG, last LONG, n LONG", "update",
+                                                      GroupStateTimeout.EventTimeTimeout)
+
+
 def running_total_with_expiry(
     stream: DataFrame,
     key: str,
