@@ -69,3 +69,59 @@ def test_running_total_with_expiry_survives_a_restart(spark, tmp_path):
         run(str(two / "src"), str(two / "ckpt"), str(two / "out"))
     got = sorted((r.seq, r.k, r.running) for r in spark.read.parquet(str(two / "out")).collect())
     assert got == want
+
+
+def test_late_rows_are_split_per_row_across_micro_batches(spark, tmp_path):
+    from tidemark.operators.windows import with_window
+
+    src = str(tmp_path / "src")
+    # Arrival (kafka_ts) moves forward; event time t jumps ahead, then an old row arrives.
+    schema = "kafka_ts TIMESTAMP, kafka_partition INT, kafka_offset LONG, t TIMESTAMP"
+    batches = [
+        [(_t(0), 0, 1, _t(1)), (_t(1), 0, 2, _t(25))],
+        # Watermark is now 10:23: the 10:05 row's window (ends 10:10) is closed, the 10:21 row's is not.
+        [(_t(2), 0, 3, _t(5)), (_t(3), 0, 4, _t(21))],
+        # Row 5 arrives before 10:40 moves the mark, so it is on time; then the watermark is 10:38
+        # and row 7's window (10:20 to 10:30) is closed.
+        [(_t(4), 0, 5, _t(22)), (_t(5), 0, 6, _t(40)), (_t(6), 0, 7, _t(28))],
+    ]
+    for i, rows in enumerate(batches):
+        path = f"{src}/in-{i:03d}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    s = with_window(s, "t", "10 minutes")
+    got = {"late": [], "on": []}
+
+    def keep(kind):
+        return lambda df, bid: got[kind].extend(r.kafka_offset for r in df.collect())
+
+    splitter = S.LateRowSplitter(str(tmp_path / "marks"), "t", 2 * 60 * 1_000_000, "window_end", keep("on"), keep("late"))
+    S.run_available(s, str(tmp_path / "ckpt"), "append", batch_writer=splitter)
+    assert sorted(got["late"]) == [3, 7]
+    assert sorted(got["on"]) == [1, 2, 4, 5, 6]
+    # Replaying the last batch sees the mark of the batches before it and splits it the same way.
+    again = {"late": [], "on": []}
+    replay = S.LateRowSplitter(str(tmp_path / "marks"), "t", 2 * 60 * 1_000_000, "window_end",
+                               lambda df, b: again["on"].extend(r.kafka_offset for r in df.collect()),
+                               lambda df, b: again["late"].extend(r.kafka_offset for r in df.collect()))
+    last = with_window(spark.createDataFrame(batches[2], schema), "t", "10 minutes")
+    replay(last, 2)
+    assert sorted(again["late"]) == [7] and sorted(again["on"]) == [5, 6]
+
+
+def test_gap_sessions_close_on_silence_and_keep_the_open_one(spark, tmp_path):
+    from tidemark.streaming.sinks import KeyedTable
+
+    src = str(tmp_path / "src")
+    _drop_file(spark, src, 0, [("a", 0.0, _t(0), 1), ("a", 0.0, _t(5), 2), ("b", 0.0, _t(1), 3)])
+    # a: 10:05 -> 10:15 is exactly the gap, so the session goes on; 10:15 -> 10:26 closes it.
+    _drop_file(spark, src, 1, [("a", 0.0, _t(15), 4), ("a", 0.0, _t(26), 5)])
+    _drop_file(spark, src, 2, [("a", 0.0, _t(27), 6)])
+    s = _stream(spark, src).withWatermark("t", "1 minute")
+    out = S.gap_sessions(s, "k", "t", 10 * 60 * 1_000_000, ["t", "seq"])
+    table = KeyedTable(str(tmp_path / "table"), ["k", "session_start"])
+    S.run_available(out, str(tmp_path / "ckpt"), "update", batch_writer=table.write_batch)
+    got = sorted((r.k, r.session_start.minute, r.session_end.minute, r.events) for r in table.read(spark).collect())
+    assert got == [("a", 0, 25, 3), ("a", 26, 37, 2), ("b", 1, 11, 1)]
