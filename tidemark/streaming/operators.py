@@ -10,6 +10,8 @@ continue exactly where it stopped.
   older than the watermark are dropped, as late data is.
 * ``gap_sessions``: sessions per key on a forward-moving clock, the open
   session in keyed state, emitted in update mode.
+* ``event_time_sessions``: event-time sessions that late rows may merge,
+  emitted as final sessions plus each key's current open list.
 * ``running_total_with_expiry``: a keyed running total whose state expires a
   fixed time of the arrival clock after its last write, kept with
   ``applyInPandasWithState`` and cleared by an event-time timeout.
@@ -151,6 +153,71 @@ def gap_sessions(stream: DataFrame, key: str, clock: str, gap_us: int, order: Se
                                                       GroupStateTimeout.EventTimeTimeout)
 
 
+def event_time_sessions(stream: DataFrame, key: str, ts: str, value: str, gap_us: int) -> DataFrame:
+    """Per key, event-time sessions closed by more than ``gap_us`` of silence, with rows and sum of ``value``.
+
+    Late rows can fall between or before sessions and merge them, so the
+    key's state holds every session the watermark on ``ts`` can still change,
+    as intervals (start, last time, rows, sum).  Each trigger adds the new
+    rows and merges intervals no more than ``gap_us`` apart.  A session whose
+    last time plus the gap is below the watermark can no longer grow: it is
+    emitted once with ``final`` true and leaves the state.  The others are
+    emitted as the key's whole open list, with ``final`` false; a key with no
+    open session emits one row with a NULL ``session_start``.  A
+    ``SessionTable`` sink turns this into the current sessions.  An
+    event-time timeout finishes keys that receive no more rows.
+    """
+    import json
+
+    from pyspark.sql import types as T
+
+    out_schema = T.StructType([stream.schema[key], T.StructField("session_start", T.TimestampType()),
+                               T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType()),
+                               T.StructField(value, T.DoubleType()), T.StructField("final", T.BooleanType())])
+
+    def step(key_values, pdfs, state):
+        from decimal import Decimal
+
+        import pandas as pd
+
+        sessions = [(a, b, n, Decimal(m)) for a, b, n, m in json.loads(state.get[0])] if state.exists else []
+        if not state.hasTimedOut:
+            rows = _Rows(pdfs, [ts])
+            values = rows.col(value).tolist()
+            for t, v in zip(rows.micros(ts).tolist(), values):
+                sessions.append((t, t, 1, Decimal(0) if v is None or v != v else Decimal(repr(float(v)))))
+        sessions.sort()
+        merged = []
+        for a, b, n, m in sessions:
+            if merged and a - merged[-1][1] <= gap_us:
+                pa, pb, pn, pm = merged[-1]
+                merged[-1] = (pa, max(pb, b), pn + n, pm + m)
+            else:
+                merged.append((a, b, n, m))
+        mark = state.getCurrentWatermarkMs() * 1000
+        final = [x for x in merged if x[1] + gap_us < mark]
+        still = [x for x in merged if x[1] + gap_us >= mark]
+        out = [(a, b + gap_us, n, float(m), True) for a, b, n, m in final]
+        out += [(a, b + gap_us, n, float(m), False) for a, b, n, m in still] or [(None, None, None, None, False)]
+        if still:
+            state.update((json.dumps([(a, b, n, str(m)) for a, b, n, m in still]),))
+            state.setTimeoutTimestamp(min(b for _, b, _, _ in still) // 1000 + gap_us // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        k = key_values[0]
+        yield pd.DataFrame({
+            key: [k] * len(out),
+            "session_start": pd.to_datetime([o[0] for o in out], unit="us"),
+            "session_end": pd.to_datetime([o[1] for o in out], unit="us"),
+            "events": pd.array([o[2] for o in out], dtype="Int64"),
+            value: [o[3] for o in out],
+            "final": [o[4] for o in out],
+        })
+
+    return stream.where(F.col(ts).isNotNull()).groupBy(key).applyInPandasWithState(
+        step, out_schema, "sessions STRING", "update", GroupStateTimeout.EventTimeTimeout)
+
+
 def running_total_with_expiry(
     stream: DataFrame,
     key: str,
