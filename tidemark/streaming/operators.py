@@ -26,6 +26,8 @@ continue exactly where it stopped.
 * ``LateRowSplitter``: a ``foreachBatch`` writer that marks each row late
   or on time by the watermark current at its own arrival, carrying the
   high-water mark from batch to batch, and writes the two parts apart.
+* ``GlobalCountWindows``: full groups of N consecutive rows over the whole
+  stream, numbered across micro-batches by a carried row count.
 * ``run_available``: run a query over everything available now, then stop.
 """
 
@@ -557,6 +559,62 @@ class LateRowSplitter:
             marked.unpersist()
 
 
+class GlobalCountWindows:
+    """Full groups of ``size`` consecutive rows over a whole stream, without routing it through one key.
+
+    A stateful fold over a constant key would send every row of the stream
+    to one task.  Instead each micro-batch numbers its rows along ``order``
+    with the skew-safe running scan, offset by the number of rows of earlier
+    batches (stored per batch id under ``folder``, so a replayed batch is
+    numbered the same), and writes partial aggregates per group number.  A
+    group cut by a batch boundary has two partials; ``read`` merges them and
+    keeps groups that reached ``size`` rows.
+
+    ``partials`` maps output names to ``(kind, column)`` with kind ``sum``,
+    ``min`` or ``max``.
+    """
+
+    def __init__(self, folder: str, size: int, order: Sequence[str], split: Column, partials: dict):
+        self.folder = folder.rstrip("/")
+        self.size, self.order, self.split, self.partials = size, list(order), split, dict(partials)
+
+    def _rows_before(self, spark, batch_id: int) -> int:
+        import glob as _glob
+
+        if not _glob.glob(f"{self.folder}/counts/batch=*"):
+            return 0
+        row = spark.read.parquet(f"{self.folder}/counts").where(F.col("batch") < batch_id).agg(F.max("rows")).first()
+        return int(row[0] or 0)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from tidemark.operators.scan import running
+
+        spark = batch.sparkSession
+        before = self._rows_before(spark, batch_id)
+        ranked = running(batch, [], [F.col(c).asc() for c in self.order], {"_rank": ("sum", F.lit(1).cast("long"))},
+                         self.split).persist()
+        try:
+            numbered = ranked.withColumn("window_no", F.floor((F.lit(before) + F.col("_rank") - 1) / self.size).cast("long") + 1)
+            agg = {"sum": F.sum, "min": F.min, "max": F.max}
+            parts = numbered.groupBy("window_no").agg(
+                *[agg[kind](col).alias(name) for name, (kind, col) in self.partials.items()],
+                F.count(F.lit(1)).alias("_rows"))
+            parts.write.mode("overwrite").parquet(f"{self.folder}/partials/batch={int(batch_id):012d}")
+            total = before + ranked.count()
+            spark.createDataFrame([(total,)], "rows LONG").write.mode("overwrite").parquet(
+                f"{self.folder}/counts/batch={int(batch_id):012d}")
+        finally:
+            ranked.unpersist()
+
+    def read(self, spark) -> DataFrame:
+        agg = {"sum": F.sum, "min": F.min, "max": F.max}
+        parts = spark.read.parquet(f"{self.folder}/partials")
+        merged = parts.groupBy("window_no").agg(
+            *[agg[kind](F.col(name)).alias(name) for name, (kind, _) in self.partials.items()],
+            F.sum("_rows").alias("_rows"))
+        return merged.where(F.col("_rows") == self.size).drop("_rows")
+
+
 def run_available(df: DataFrame, checkpoint: str, output_mode: str = "append", path: str | None = None,
                   batch_writer=None, timeout_s: int = 1800) -> None:
     """Process everything available now, then stop; a later call with the same checkpoint continues.
