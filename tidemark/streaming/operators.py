@@ -18,7 +18,7 @@ continue exactly where it stopped.
 * ``trailing_values``: after every row, the key's last N values or its
   values of a recent arrival-time span, kept as a list in keyed state.
 * ``keyed_fold`` and its uses ``running_sum``, ``running_max``,
-  ``running_two_level``, ``count_windows`` and ``running_changelog``: per-key folds over rows in arrival order, with the
+  ``running_two_level`` (also with expiring entries), ``count_windows`` and ``running_changelog``: per-key folds over rows in arrival order, with the
   fold's state kept between triggers.
 * ``interval_join``: a stream-stream join of rows whose times lie within
   bounds of each other; the watermarks let Spark drop state that can no
@@ -438,6 +438,48 @@ def running_two_level(stream: DataFrame, outer: str, inner: str, value: str, ord
     return keyed_fold(stream, [outer], order, schema, "inner STRING, total STRING", fold, where)
 
 
+def running_two_level_with_expiry(stream: DataFrame, outer: str, inner: str, value: str, arrival_ts: str,
+                                  order: Sequence[str], ttl_us: int, carry: Sequence[str] = ()) -> DataFrame:
+    """Like ``running_two_level``, but each inner entry expires ``ttl_us`` of arrival time after its last write.
+
+    An expired entry restarts from zero and its total leaves the outer
+    total.  The outer key's state holds the live entries and a heap of their
+    expiry times, so expiries are found as the clock passes them, not by
+    scanning every entry at every row.
+    """
+    import heapq
+    import json
+
+    cols = [*carry, outer, inner]
+
+    def fold(rows, state):
+        from decimal import Decimal
+
+        live = {k: (Decimal(v), int(t)) for k, (v, t) in json.loads(state[0]).items()} if state else {}
+        heap = [tuple(x) for x in json.loads(state[1])] if state else []
+        total = Decimal(state[2]) if state else Decimal(0)
+        inner_out, outer_out = [], []
+        for k, v, t in zip(rows.col(inner).tolist(), rows.col(value).tolist(), rows.micros(arrival_ts).tolist()):
+            while heap and heap[0][0] <= t:
+                expiry, key, written = heapq.heappop(heap)
+                if key in live and live[key][1] == written:
+                    total -= live.pop(key)[0]
+            d = Decimal(repr(float(v)))
+            current = live[k][0] + d if k in live else d
+            live[k] = (current, t)
+            total += d
+            heapq.heappush(heap, (t + ttl_us, k, t))
+            inner_out.append(float(current))
+            outer_out.append(float(total))
+        out = rows.frame(cols, **{f"{inner}_total": inner_out, f"{outer}_total": outer_out})
+        new_state = (json.dumps({k: (str(v), t) for k, (v, t) in live.items()}), json.dumps(heap), str(total))
+        return out, new_state
+
+    schema = _schema(stream, cols, f"{inner}_total DOUBLE, {outer}_total DOUBLE")
+    where = F.col(outer).isNotNull() & F.col(inner).isNotNull() & F.col(value).isNotNull()
+    return keyed_fold(stream, [outer], order, schema, "live STRING, heap STRING, total STRING", fold, where)
+
+
 def count_windows(stream: DataFrame, key: str, value: str, order: Sequence[str], size: int,
                   last_cols: Sequence[str] = ()) -> DataFrame:
     """Sum of ``value`` over each full group of ``size`` consecutive rows of a key; a partial group waits.
