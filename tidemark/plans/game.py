@@ -26,7 +26,11 @@ def _arrival_struct():
 
 def game_max_topup(spark: SparkSession, base: str) -> DataFrame:
     """Largest top-up per game, with the zone of the game's first-arriving record."""
-    g = C.game_topups(spark, base)
+    return max_topups(C.game_topups(spark, base))
+
+
+def max_topups(g: DataFrame) -> DataFrame:
+    """Per game: largest money, zone of the first arrival and record count; a table or a stream of top-ups."""
     return g.groupBy("game_id").agg(
         F.max("money").alias("max_money"),
         F.min_by("zone_id", _arrival_struct()).alias("first_zone_id"),
@@ -42,7 +46,11 @@ FROM game GROUP BY game_id"""
 
 def game_biggest_topup_row(spark: SparkSession, base: str) -> DataFrame:
     """The whole record holding each game's largest top-up; the earliest arrival wins ties."""
-    g = C.game_topups(spark, base)
+    return biggest_topups(C.game_topups(spark, base))
+
+
+def biggest_topups(g: DataFrame) -> DataFrame:
+    """Per game, the record with the largest money, earliest arrival first; a table or a stream of top-ups."""
     # Largest money first, then earliest arrival: negate the arrival position.
     rank_key = F.struct(F.col("money"), (-_arrival_us()).alias("t"), (-F.col("kafka_partition")).alias("p"), (-F.col("kafka_offset")).alias("o"))
     row = F.struct("zone_id", "money", "ts", "kafka_partition", "kafka_offset")

@@ -46,7 +46,12 @@ def order_ingest_report(spark: SparkSession, base: str) -> DataFrame:
 
 def province_order_totals(spark: SparkSession, base: str) -> DataFrame:
     """Revenue and order count per province, plus one national total row."""
-    o = C.orders(spark, base).where(F.col("money").isNotNull())
+    return province_totals(C.orders(spark, base))
+
+
+def province_totals(orders: DataFrame) -> DataFrame:
+    """Revenue and orders per province and one national row (``is_total``); a table or a stream of orders."""
+    o = orders.where(F.col("money").isNotNull())
     r = o.rollup("province").agg(
         F.sum("money").alias("revenue"), F.count(F.lit(1)).alias("orders"), F.grouping_id("province").alias("_gid")
     )
