@@ -8,6 +8,8 @@ continue exactly where it stopped.
 
 * ``windowed_totals``: event-time window aggregates with a watermark; rows
   older than the watermark are dropped, as late data is.
+* ``cumulating_totals``: cumulative sums at every step of a period, each
+  row spread to the step ends it counts toward.
 * ``gap_sessions``: sessions per key on a forward-moving clock, the open
   session in keyed state, emitted in update mode.
 * ``event_time_sessions``: event-time sessions that late rows may merge,
@@ -60,6 +62,30 @@ def windowed_totals(
                       *[c for c in out.columns if c not in ("w", *keys)])
 
 
+def cumulating_totals(stream: DataFrame, event_ts: str, step_us: int, period_us: int, keys: Sequence[str],
+                      value: Column, name: str) -> DataFrame:
+    """Within each period, the sum of ``value`` up to every step end, per key.
+
+    Each row adds to the windows from its own step end to the period end (at
+    most period/step of them), so a plain update-mode aggregate keeps every
+    cumulative window current.  Grouping by the period window on the
+    watermarked ``event_ts`` lets Spark drop periods the watermark has passed.
+    """
+    if period_us % step_us:
+        raise ValueError("the period must be a whole number of steps")
+    steps = period_us // step_us
+    us = F.unix_micros(F.col(event_ts))
+    step_no = F.floor(F.pmod(us, F.lit(period_us)) / F.lit(step_us)).cast("int")
+    spread = stream.withColumn("_e", F.explode(F.sequence(step_no + 1, F.lit(steps)))).withColumn("_v", value)
+    period = F.window(event_ts, f"{period_us // 1_000_000} seconds")
+    out = spread.groupBy(period.alias("_w"), "_e", *keys).agg(F.sum("_v").alias(name))
+    return out.select(
+        F.col("_w.start").alias("window_start"),
+        F.timestamp_micros(F.unix_micros(F.col("_w.start")) + F.col("_e").cast("long") * F.lit(step_us)).alias("window_end"),
+        *keys, name,
+    )
+
+
 class _Rows:
     """One key's rows of one trigger, as numpy columns sorted along ``order``.
 
