@@ -22,6 +22,8 @@ continue exactly where it stopped.
 * ``keyed_fold`` and its uses ``running_sum``, ``running_max``,
   ``running_two_level`` (also with expiring entries), ``count_windows`` and ``running_changelog``: per-key folds over rows in arrival order, with the
   fold's state kept between triggers.
+* ``latest_as_of``: facts joined to the latest change of a dimension that
+  arrived before them, the dimension value kept per key.
 * ``interval_join``: a stream-stream join of rows whose times lie within
   bounds of each other; the watermarks let Spark drop state that can no
   longer match.
@@ -506,6 +508,41 @@ def running_two_level_with_expiry(stream: DataFrame, outer: str, inner: str, val
     return keyed_fold(stream, [outer], order, schema, "live STRING, heap STRING, total STRING", fold, where)
 
 
+def latest_as_of(stream: DataFrame, key: str, is_change: str, value: str, order: Sequence[str],
+                 carry: Sequence[str] = (), out_col: str = "latest") -> DataFrame:
+    """For each fact row, the ``value`` of the latest change row of its key that came before it.
+
+    ``stream`` mixes changes (``is_change`` true) and facts of a dimension
+    keyed by ``key``, in ``order``; a change with a NULL ``value`` (a delete)
+    hides older values.  The key's state is its current value; only facts are
+    emitted, with ``carry`` columns and ``out_col``.
+    """
+    from pyspark.sql import types as T
+
+    cols = [*carry, key]
+
+    def fold(rows, state):
+        import numpy as np
+
+        current = state[0] if state else None
+        kinds, values = rows.col(is_change).tolist(), rows.col(value).tolist()
+        keep, latest = [], []
+        for i, (c, v) in enumerate(zip(kinds, values)):
+            if c:
+                current = None if v is None or v != v else v
+            else:
+                keep.append(i)
+                latest.append(current)
+        frame = rows.frame(cols, **{out_col: [None] * rows.n})
+        frame = frame.iloc[np.array(keep, dtype=int)].reset_index(drop=True) if keep else frame.iloc[0:0]
+        frame[out_col] = latest
+        return frame, (current,)
+
+    schema = T.StructType([stream.schema[c] for c in cols] + [T.StructField(out_col, stream.schema[value].dataType)])
+    state = f"current {stream.schema[value].dataType.simpleString()}"
+    return keyed_fold(stream, [key], order, schema, state, fold)
+
+
 def count_windows(stream: DataFrame, key: str, value: str, order: Sequence[str], size: int,
                   last_cols: Sequence[str] = ()) -> DataFrame:
     """Sum of ``value`` over each full group of ``size`` consecutive rows of a key; a partial group waits.
