@@ -125,3 +125,19 @@ def test_gap_sessions_close_on_silence_and_keep_the_open_one(spark, tmp_path):
     S.run_available(out, str(tmp_path / "ckpt"), "update", batch_writer=table.write_batch)
     got = sorted((r.k, r.session_start.minute, r.session_end.minute, r.events) for r in table.read(spark).collect())
     assert got == [("a", 0, 25, 3), ("a", 26, 37, 2), ("b", 1, 11, 1)]
+
+
+def test_keyed_table_keeps_the_newest_version_and_replays_harmlessly(spark, tmp_path):
+    from tidemark.streaming.sinks import KeyedTable
+
+    schema = "id LONG, name STRING, pos LONG"
+    table = KeyedTable(str(tmp_path / "t"), ["id"], version=["pos"])
+    table.write_batch(spark.createDataFrame([(1, "a", 10), (2, "b", 5)], schema), 0)
+    # Batch 1 brings an older position of id 1 (arrived late) and a newer one of id 2.
+    table.write_batch(spark.createDataFrame([(1, "old", 7), (2, "b2", 9)], schema), 1)
+    # Replaying batch 1 rewrites the same folder.
+    table.write_batch(spark.createDataFrame([(1, "old", 7), (2, "b2", 9)], schema), 1)
+    got = sorted((r.id, r.name, r.pos) for r in table.read(spark).collect())
+    assert got == [(1, "a", 10), (2, "b2", 9)]
+    latest = KeyedTable(str(tmp_path / "t"), ["id"])
+    assert sorted((r.id, r.name) for r in latest.read(spark).collect()) == [(1, "old"), (2, "b2")]
