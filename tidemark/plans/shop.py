@@ -124,9 +124,12 @@ def product_daily_reach_approx(spark: SparkSession, base: str, rsd: float = 0.01
     number of users; at ``rsd=0.01`` the relative standard error is 1%.
     """
     ev = C.behavior(spark, base).where(F.col("ts_ms").isNotNull())
-    return ev.groupBy("product_id", F.to_date(F.timestamp_millis("ts_ms")).alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users_est"), F.count(F.lit(1)).alias("events")
-    )
+    return ev.groupBy("product_id", F.to_date(F.timestamp_millis("ts_ms")).alias("day")).agg(*daily_reach_aggs(rsd))
+
+
+def daily_reach_aggs(rsd: float = 0.01) -> list:
+    """The reach aggregates: a HyperLogLog++ estimate of distinct users and the exact event count."""
+    return [F.approx_count_distinct("user_id", rsd).alias("users_est"), F.count(F.lit(1)).alias("events")]
 
 
 def category_brand_grouping_sets(spark: SparkSession, base: str) -> DataFrame:
