@@ -57,8 +57,10 @@ class MergeableAggregate:
     row is added and how partial accumulators merge: Spark's partial and
     final aggregation); ``result`` maps output names to expressions over the
     fields.  Because the accumulator is made of built-ins, the aggregate runs
-    in generated code with map-side combining and works in streaming
-    aggregations.
+    in generated code with map-side combining.  Without ``pre_group`` it is
+    one aggregation and also runs as a streaming aggregate; with
+    ``pre_group`` it is two chained aggregations, which an update-mode stream
+    cannot run (keep the first level in a keyed table and finish on read).
     """
 
     add: Mapping[str, Callable[[], Column]]
