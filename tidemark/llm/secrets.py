@@ -26,7 +26,7 @@ ENCODINGS = (
 )
 #: Least token length of each class, and the share of false rejections allowed there.  Tests of short
 #: tokens are weak, so they are rejected more readily.
-LEVELS = {20: 0.3, 32: 0.2, 64: 0.1}
+LEVELS = {20: 0.1, 32: 0.05, 64: 0.01}
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
