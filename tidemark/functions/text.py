@@ -47,3 +47,12 @@ def split_on_literal(col: Column, separator: str) -> Column:
 def concat_null_as_text(*cols: Column) -> Column:
     """Concatenate without separator, writing a NULL argument as the text 'null'."""
     return F.concat(*[F.coalesce(c.cast("string"), F.lit("null")) for c in cols])
+
+
+# A decimal number; NaN, Infinity and Java's type suffixes (5d) are none.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def to_number(text: Column) -> Column:
+    """Text as a double, NULL unless it is a decimal number."""
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))

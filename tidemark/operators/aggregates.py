@@ -18,8 +18,14 @@ def exact_money(col: Column) -> Column:
 
 
 def exact_money_sum(col: Column) -> Column:
-    """Order-independent sum of a money column, returned as a double."""
-    return F.sum(col.cast(MONEY_DECIMAL)).cast("double")
+    """Sum of a money column as a double, independent of the order of rows.
+
+    Where a value does not fit the decimal unchanged (too large, or with more digits), the
+    group is summed as doubles instead.
+    """
+    exact = col.try_cast(MONEY_DECIMAL)
+    fits = F.bool_and(F.coalesce(exact.cast("double") == col, col.isNull()))
+    return F.coalesce(F.when(fits, F.try_sum(exact).cast("double")), F.sum(col))
 
 
 def grouping_sets(df: DataFrame, sets: Sequence[Sequence[str]], columns: Sequence[str], aggs: Sequence[Column]) -> DataFrame:

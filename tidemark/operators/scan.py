@@ -148,10 +148,3 @@ def _segment_global(base: DataFrame, rows_per_segment: int) -> tuple[DataFrame,
     width = (hi - lo + 1) / nseg
     seg = F.when(F.col("_split").isNull(), F.lit(-1)).otherwise(F.floor((F.col("_split") - F.lit(lo)) / F.lit(width)))
     return base.withColumn("_seg", seg.cast("long")).withColumn("_hot", F.lit(True)), True
-
-
-def rank_in_order(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], split: Column, name: str = "rank", **kw
-) -> DataFrame:
-    """Position of each row within its key along ``order``, from 1."""
-    return running(df, keys, order, {name: ("sum", F.lit(1).cast("long"))}, split, **kw)

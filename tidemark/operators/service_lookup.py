@@ -54,7 +54,7 @@ def _lookup_batch(client, keys: list[tuple], max_in_flight: int, timeout_s: floa
                     answer = fut.result()
                     out[k] = (answer, None) if answer is not None else (None, NOT_FOUND)
                 except Exception as exc:
-                    out[k] = (None, f"{type(exc).__name__}: {exc}"[:200])
+                    out[k] = (None, f"{type(exc).__name__}: {exc}")
             elif now - started >= timeout_s:
                 fut.cancel()
                 out[k] = (None, TIMEOUT)

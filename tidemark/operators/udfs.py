@@ -23,11 +23,11 @@ def concat_null_batch(*cols: pd.Series) -> pd.Series:
 
 
 def register_concat_null(spark: SparkSession, name: str = "myconcat"):
-    """Register the null-as-text concatenation as a vectorised SQL function of three text arguments."""
+    """Register the null-as-text concatenation as a vectorised SQL function of any number of text arguments."""
 
     @F.pandas_udf(T.StringType())
-    def myconcat(a: pd.Series, b: pd.Series, c: pd.Series) -> pd.Series:
-        return concat_null_batch(a, b, c)
+    def myconcat(*columns: pd.Series) -> pd.Series:
+        return concat_null_batch(*columns)
 
     return spark.udf.register(name, myconcat)
 
@@ -58,14 +58,3 @@ def register_split(spark: SparkSession, separator: str = " ", name: str = "split
     fn = split_table_function(separator)
     spark.udtf.register(name, fn)
     return fn
-
-
-def register_my_avg(spark: SparkSession, name: str = "my_avg"):
-    """Register an average of non-NULL values as a grouped-aggregate pandas function for SQL."""
-
-    @F.pandas_udf(T.DoubleType())
-    def my_avg(v: pd.Series) -> float:
-        v = v.dropna()
-        return float(v.sum() / len(v)) if len(v) else None
-
-    return spark.udf.register(name, my_avg)

@@ -39,6 +39,21 @@ def window_aggregate(
     )
 
 
+def sliding_sums(df: DataFrame, keys: Sequence[str], ts: str, size_us: int, slide_us: int, sums: dict[str, Column]) -> DataFrame:
+    """Sums and counts per (sliding window, keys).
+
+    ``sums`` maps names to sum or count aggregates.  Rows are aggregated per slide step first,
+    and each step's result is then added to the windows that hold it, so no raw row is copied.
+    """
+    if size_us % slide_us:
+        raise ValueError("the size must be a whole number of slides")
+    us = F.unix_micros(F.col(ts))
+    steps = df.groupBy((us - F.pmod(us, F.lit(slide_us))).alias("_step"), *keys).agg(*[c.alias(n) for n, c in sums.items()])
+    starts = F.sequence(F.col("_step") - F.lit(size_us - slide_us), F.col("_step"), F.lit(slide_us))
+    out = steps.withColumn("_w", F.explode(starts)).groupBy("_w", *keys).agg(*[F.sum(n).alias(n) for n in sums])
+    return out.select(F.timestamp_micros("_w").alias("window_start"), F.timestamp_micros(F.col("_w") + size_us).alias("window_end"), *keys, *sums)
+
+
 def cumulate(
     df: DataFrame, keys: Sequence[str], ts: str, step_us: int, period_us: int, value: Column, name: str = "money"
 ) -> DataFrame:

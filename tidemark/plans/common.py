@@ -8,13 +8,15 @@ queries build on them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.change_capture import decode_changes
 from tidemark.sources.game_csv import parse_game_records, with_game_fields
 from tidemark.sources.order_json import parse_orders
-from tidemark.sources.records import distinct_records
+from tidemark.sources.records import RECORD_ID, distinct_records
 from tidemark.sources.tables import read_table
 
 MINUTE_US = 60_000_000
@@ -22,9 +24,14 @@ HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
 
-def behavior(spark: SparkSession, base: str) -> DataFrame:
-    """Behaviour events, one copy per record."""
-    return distinct_records(read_table(spark, base, "behavior_events"))
+def _once(df: DataFrame, keep: Column | None, keys: Sequence[str] = RECORD_ID) -> DataFrame:
+    """The rows that ``keep`` selects, one copy each; copies are exact, so filtering first moves fewer rows."""
+    return distinct_records(df if keep is None else df.where(keep), keys)
+
+
+def behavior(spark: SparkSession, base: str, keep: Column | None = None) -> DataFrame:
+    """Behaviour events that ``keep`` selects, one copy per record."""
+    return _once(read_table(spark, base, "behavior_events"), keep)
 
 
 def game_records(spark: SparkSession, base: str) -> DataFrame:
@@ -34,7 +41,7 @@ def game_records(spark: SparkSession, base: str) -> DataFrame:
 
 def game_topups(spark: SparkSession, base: str) -> DataFrame:
     """Parsed top-ups; records whose payload does not parse are dropped."""
-    return parse_game_records(game_records(spark, base))
+    return distinct_records(parse_game_records(read_table(spark, base, "game_records")))
 
 
 def game_checked(spark: SparkSession, base: str) -> DataFrame:
@@ -44,16 +51,17 @@ def game_checked(spark: SparkSession, base: str) -> DataFrame:
 
 def orders(spark: SparkSession, base: str) -> DataFrame:
     """Well-formed orders, one copy per record."""
-    return parse_orders(distinct_records(read_table(spark, base, "order_records")))
+    return distinct_records(parse_orders(read_table(spark, base, "order_records")))
 
 
-def payments(spark: SparkSession, base: str) -> DataFrame:
-    """Payments, one copy per payment id."""
-    return distinct_records(read_table(spark, base, "payments"), ["payment_id"])
+def payments(spark: SparkSession, base: str, keep: Column | None = None) -> DataFrame:
+    """Payments that ``keep`` selects, one copy per payment id."""
+    return _once(read_table(spark, base, "payments"), keep, ["payment_id"])
 
 
-def word_lines(spark: SparkSession, base: str) -> DataFrame:
-    return distinct_records(read_table(spark, base, "word_lines"))
+def word_lines(spark: SparkSession, base: str, keep: Column | None = None) -> DataFrame:
+    """Log lines that ``keep`` selects, one copy per record."""
+    return _once(read_table(spark, base, "word_lines"), keep)
 
 
 def product_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -89,7 +97,7 @@ behavior AS (
 )"""
 
 # Game records, one copy each, with the checked fields.
-GAME_CHECKED_SQL = """
+GAME_CHECKED_SQL = r"""
 game_raw AS (
   SELECT kafka_partition, kafka_offset, kafka_ts::TIMESTAMP AS kafka_ts, payload,
          string_split(payload, ',') AS f
@@ -106,18 +114,20 @@ game_checked AS (
               WHEN len(f) <> 4 THEN 'field_count'
               WHEN NOT regexp_full_match(f1, '-?[0-9]+') OR TRY_CAST(f1 AS BIGINT) IS NULL THEN 'bad_ts'
               WHEN f2 = '' OR f3 = '' THEN 'empty_id'
-              WHEN TRY_CAST(f4 AS DOUBLE) IS NULL THEN 'bad_money' END AS reason,
+              WHEN NOT regexp_full_match(f4, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'bad_money' END AS reason,
+         payload IS NOT NULL AND len(f) = 4 AND regexp_full_match(f1, '-?[0-9]+') AND TRY_CAST(f1 AS BIGINT) IS NOT NULL
+           AND regexp_full_match(f4, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS decoded,
          TRY_CAST(f1 AS BIGINT) AS ts_ms0, f2 AS game_id0, f3 AS zone_id0, TRY_CAST(f4 AS DOUBLE) AS money0
   FROM game_fields
 ),
 game AS (
   SELECT kafka_partition, kafka_offset, kafka_ts, ts_ms0 AS ts_ms, epoch_ms(ts_ms0) AS ts,
          game_id0 AS game_id, zone_id0 AS zone_id, money0 AS money
-  FROM game_checked WHERE reason IS NULL
+  FROM game_checked WHERE decoded
 )"""
 
 # Well-formed orders, one copy each.  Scalars are taken as JSON text and converted.
-ORDERS_SQL = """
+ORDERS_SQL = r"""
 order_raw AS (
   SELECT kafka_partition, kafka_offset, kafka_ts::TIMESTAMP AS kafka_ts, payload,
          TRY_CAST(payload AS JSON) AS j
@@ -128,7 +138,7 @@ orders AS (
          j->>'oid' AS oid,
          CASE WHEN regexp_full_match(j->>'uid', '-?[0-9]+') THEN TRY_CAST(j->>'uid' AS BIGINT) END AS uid,
          CASE WHEN regexp_full_match(j->>'cid', '-?[0-9]+') THEN TRY_CAST(j->>'cid' AS BIGINT) END AS cid,
-         TRY_CAST(j->>'money' AS DOUBLE) AS money,
+         CASE WHEN regexp_full_match(j->>'money', '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(j->>'money' AS DOUBLE) END AS money,
          CASE WHEN regexp_full_match(j->>'ts', '-?[0-9]+') THEN TRY_CAST(j->>'ts' AS BIGINT) END AS ts_ms,
          j->'addr'->>'province' AS province, j->'addr'->>'city' AS city,
          coalesce(json_array_length(j->'items'), 0)::INTEGER AS n_items
@@ -169,7 +179,7 @@ chg AS (
 
 RANGES_SQL = """
 ranges AS (
-  SELECT s[3]::BIGINT AS start_num, s[4]::BIGINT AS end_num, s[7] AS province, s[8] AS city
+  SELECT DISTINCT s[3]::BIGINT AS start_num, s[4]::BIGINT AS end_num, s[7] AS province, s[8] AS city
   FROM (SELECT string_split(line, '|') AS s, line FROM ip_ranges)
   WHERE line IS NOT NULL AND NOT starts_with(line, '#') AND len(s) >= 8
     AND regexp_full_match(s[3], '[0-9]+') AND regexp_full_match(s[4], '[0-9]+')
@@ -185,7 +195,3 @@ THEN (string_split({c}, '.')[1]::BIGINT << 24) + (string_split({c}, '.')[2]::BIG
 
 def with_sql(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip() for c in ctes)
-
-
-def micros_to_ts(col):
-    return F.timestamp_micros(col)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import aggregates, eventtime, topn, windows
 from tidemark.operators.scan import running
 from tidemark.plans import common as C
+from tidemark.sources.game_csv import with_game_fields
 from tidemark.sources.records import ARRIVAL_ORDER
 
 
@@ -110,7 +111,7 @@ FROM game GROUP BY ALL"""
 def game_money_slide(spark: SparkSession, base: str) -> DataFrame:
     """Money per game and zone in 10-minute windows sliding by 2 minutes."""
     g = C.game_topups(spark, base)
-    return windows.window_aggregate(g, ["game_id", "zone_id"], "ts", "10 minutes", [F.sum("money").alias("money")], slide="2 minutes")
+    return windows.sliding_sums(g, ["game_id", "zone_id"], "ts", 10 * C.MINUTE_US, 2 * C.MINUTE_US, {"money": F.sum("money")})
 
 
 GAME_MONEY_SLIDE_SQL = C.with_sql(C.GAME_CHECKED_SQL) + """
@@ -354,7 +355,7 @@ SELECT kafka_partition, kafka_offset, game_id,
 
 def arrival_slide_counts(spark: SparkSession, base: str) -> DataFrame:
     """Record counts, and how many failed to parse, in 20-minute arrival windows sliding by 10 minutes."""
-    g = C.game_checked(spark, base)
+    g = with_game_fields(C.game_records(spark, base), need_ids=False)
     return windows.window_aggregate(
         g, [], "kafka_ts", "20 minutes",
         [F.count(F.lit(1)).alias("records"), F.count(F.when(~F.col("valid"), 1)).alias("bad_records")],
@@ -363,10 +364,10 @@ def arrival_slide_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 ARRIVAL_SLIDE_COUNTS_SQL = C.with_sql(C.GAME_CHECKED_SQL) + """,
-t AS (SELECT epoch_us(kafka_ts) AS us, reason FROM game_checked)
+t AS (SELECT epoch_us(kafka_ts) AS us, decoded FROM game_checked)
 SELECT make_timestamp(((us // 600000000) - k) * 600000000) AS window_start,
        make_timestamp(((us // 600000000) - k) * 600000000 + 1200000000) AS window_end,
-       count(*) AS records, count(reason) AS bad_records
+       count(*) AS records, count(*) FILTER (NOT coalesce(decoded, false)) AS bad_records
 FROM t, (VALUES (0), (1)) AS v(k) GROUP BY ALL"""
 
 

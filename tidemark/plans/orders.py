@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.operators import aggregates, joins
 from tidemark.operators.scan import checked_broadcast, running
 from tidemark.plans import common as C
-from tidemark.sources.records import ARRIVAL_ORDER
+from tidemark.sources.game_csv import with_game_fields
+from tidemark.sources.order_json import parse_orders
+from tidemark.sources.records import ARRIVAL_ORDER, distinct_records
 
 WINDOW_5_MIN_US = 5 * C.MINUTE_US
 
@@ -33,17 +35,29 @@ SELECT kafka_partition, kafka_offset, oid, uid, cid, money, epoch_ms(ts_ms) AS t
 
 def order_ingest_report(spark: SparkSession, base: str) -> DataFrame:
     """Kept and dropped order records per topic partition, for monitoring the ingest."""
-    from tidemark.sources.order_json import parse_orders
-
-    from tidemark.sources.records import distinct_records
-
     raw = distinct_records(C.read_table(spark, base, "order_records"))
     checked = parse_orders(raw, keep_malformed=True)
-    return checked.groupBy("kafka_partition").agg(
+    return checked.groupBy("topic", "kafka_partition").agg(
         F.count(F.when(F.col("well_formed"), 1)).alias("kept"), F.count(F.when(~F.col("well_formed"), 1)).alias("dropped")
     )
 
 
+ORDER_INGEST_REPORT_SQL = C.with_sql(C.ORDERS_SQL) + """
+SELECT topic, kafka_partition, count(o.kafka_offset) AS kept, count(*) - count(o.kafka_offset) AS dropped
+FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM order_records) r LEFT JOIN orders o USING (kafka_partition, kafka_offset)
+GROUP BY topic, kafka_partition"""
+
+
+def rejected_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every game and order record that its decoder rejects, payload unchanged, with the reason, for repair and replay."""
+    columns = ("kafka_partition", "kafka_offset", "kafka_ts", "payload", "reason")
+    games = with_game_fields(C.read_table(spark, base, "game_records")).where(~F.col("valid")).select(F.lit("game").alias("source"), *columns)
+    orders = parse_orders(C.read_table(spark, base, "order_records"), keep_malformed=True).where(~F.col("well_formed"))
+    reason = F.when(F.col("payload").isNull(), "null").when(F.col("is_object"), "no_oid").otherwise("bad_json")
+    orders = orders.withColumn("reason", reason).select(F.lit("order").alias("source"), *columns)
+    return distinct_records(games).unionByName(distinct_records(orders))
+
+
 def province_order_totals(spark: SparkSession, base: str) -> DataFrame:
     """Revenue and order count per province, plus one national total row."""
     return province_totals(C.orders(spark, base))
@@ -288,7 +302,7 @@ FROM u GROUP BY ALL"""
 
 def successful_payments(spark: SparkSession, base: str) -> DataFrame:
     """Successful payments, one row per payment id, as published to the payments table."""
-    p = C.payments(spark, base).where(F.col("status") == "success")
+    p = C.payments(spark, base, F.col("status") == "success")
     return p.select("payment_id", "order_id", "pay_time", "amount", "channel")
 
 

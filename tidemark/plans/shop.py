@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.network import ipv4_to_number
-from tidemark.functions.text import canonical_event_type, concat_null_as_text, is_event_type
+from tidemark.functions.text import canonical_event_type, is_event_type
 from tidemark.operators import aggregates, eventtime, joins, layout, topn, trailing, windows
 from tidemark.operators.scan import checked_broadcast, running
 from tidemark.plans import common as C
 from tidemark.sources.ip_ranges import parse_ranges
-from tidemark.sources.records import ARRIVAL_ORDER
+from tidemark.sources.records import ARRIVAL_ORDER, distinct_records
+
 
 def _arrival():
     return [F.col(c).asc() for c in ARRIVAL_ORDER]
@@ -21,9 +22,10 @@ def _arrival_us():
     return F.unix_micros(F.col("kafka_ts"))
 
 
-def _typed(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct events with the canonical type as ``etype`` (NULL for unknown types)."""
-    return C.behavior(spark, base).withColumn("etype", canonical_event_type(F.col("event_type")))
+def _typed(spark: SparkSession, base: str, keep: Column | None = None) -> DataFrame:
+    """Distinct events that ``keep`` selects, with the canonical type as ``etype`` (NULL for unknown types)."""
+    typed = C.read_table(spark, base, "behavior_events").withColumn("etype", canonical_event_type(F.col("event_type")))
+    return distinct_records(typed if keep is None else typed.where(keep))
 
 
 # ---------------------------------------------------------------- rankings
@@ -31,10 +33,10 @@ def _typed(spark: SparkSession, base: str) -> DataFrame:
 
 def hot_items_topn(spark: SparkSession, base: str) -> DataFrame:
     """Top 3 products by event count per category, event type and 1-hour window sliding by 10 minutes."""
-    ev = _typed(spark, base).where(F.col("etype").isNotNull() & F.col("ts_ms").isNotNull() & F.col("category_id").isNotNull())
+    ev = _typed(spark, base, F.col("etype").isNotNull() & F.col("ts_ms").isNotNull() & F.col("category_id").isNotNull())
     ev = ev.select("category_id", F.col("etype").alias("event_type"), "product_id", F.timestamp_millis("ts_ms").alias("ts"))
-    counts = windows.window_aggregate(
-        ev, ["category_id", "event_type", "product_id"], "ts", "1 hour", [F.count(F.lit(1)).alias("cnt")], slide="10 minutes"
+    counts = windows.sliding_sums(
+        ev, ["category_id", "event_type", "product_id"], "ts", C.HOUR_US, 10 * C.MINUTE_US, {"cnt": F.count(F.lit(1))}
     )
     ranked = topn.top_n(
         counts, ["window_start", "category_id", "event_type"], [F.col("cnt").desc(), F.col("product_id").asc()], 3
@@ -56,7 +58,7 @@ WHERE rnk <= 3"""
 
 def hot_items_periodic(spark: SparkSession, base: str) -> DataFrame:
     """Top 3 products per category and event type in each 1-hour event-time period."""
-    ev = _typed(spark, base).where(F.col("etype").isNotNull() & F.col("ts_ms").isNotNull() & F.col("category_id").isNotNull())
+    ev = _typed(spark, base, F.col("etype").isNotNull() & F.col("ts_ms").isNotNull() & F.col("category_id").isNotNull())
     ev = ev.select("category_id", F.col("etype").alias("event_type"), "product_id", F.timestamp_millis("ts_ms").alias("ts"))
     counts = windows.window_aggregate(ev, ["category_id", "event_type", "product_id"], "ts", "1 hour", [F.count(F.lit(1)).alias("cnt")])
     ranked = topn.top_n(counts, ["window_start", "category_id", "event_type"], [F.col("cnt").desc(), F.col("product_id").asc()], 3)
@@ -78,7 +80,7 @@ WHERE rnk <= 3"""
 
 def province_daily_top_products(spark: SparkSession, base: str) -> DataFrame:
     """Top 3 products per client province and UTC day by pay events, locating clients by address range."""
-    ev = _typed(spark, base).where((F.col("etype") == "pay") & F.col("ts_ms").isNotNull())
+    ev = _typed(spark, base, (F.col("etype") == "pay") & F.col("ts_ms").isNotNull())
     located = _locate(spark, base, ev).where(F.col("province").isNotNull())
     counts = located.groupBy("province", F.to_date(F.timestamp_millis("ts_ms")).alias("day"), "product_id").agg(
         F.count(F.lit(1)).alias("cnt")
@@ -106,7 +108,7 @@ SELECT province, day, rnk, product_id, cnt FROM (
 
 def product_event_reach(spark: SparkSession, base: str) -> DataFrame:
     """Exact distinct users and events per product and event type."""
-    ev = _typed(spark, base).where(F.col("etype").isNotNull())
+    ev = _typed(spark, base, F.col("etype").isNotNull())
     return ev.groupBy("product_id", F.col("etype").alias("event_type")).agg(
         F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("events")
     )
@@ -123,7 +125,7 @@ def product_daily_reach_approx(spark: SparkSession, base: str, rsd: float = 0.01
     The sketch has a fixed size per group, so memory does not grow with the
     number of users; at ``rsd=0.01`` the relative standard error is 1%.
     """
-    ev = C.behavior(spark, base).where(F.col("ts_ms").isNotNull())
+    ev = C.behavior(spark, base, F.col("ts_ms").isNotNull())
     return ev.groupBy("product_id", F.to_date(F.timestamp_millis("ts_ms")).alias("day")).agg(*daily_reach_aggs(rsd))
 
 
@@ -134,7 +136,7 @@ def daily_reach_aggs(rsd: float = 0.01) -> list:
 
 def category_brand_grouping_sets(spark: SparkSession, base: str) -> DataFrame:
     """Money for the grouping sets (category, brand), (category) and (brand); no grand total."""
-    ev = C.behavior(spark, base).where(F.col("money").isNotNull())
+    ev = C.behavior(spark, base, F.col("money").isNotNull())
     out = aggregates.grouping_sets(
         ev, [["category_id", "brand"], ["category_id"], ["brand"]], ["category_id", "brand"], [F.sum("money").alias("money")]
     )
@@ -149,7 +151,9 @@ GROUP BY GROUPING SETS ((category_id, brand), (category_id), (brand))"""
 
 def category_brand_cube(spark: SparkSession, base: str) -> DataFrame:
     """Money for every combination of category and brand; rolled-up and NULL keys written as 'NULL'."""
-    ev = C.behavior(spark, base).where(F.col("money").isNotNull()).withColumn("cid", F.col("category_id").cast("string"))
+    ev = C.behavior(spark, base, F.col("money").isNotNull()).select(
+        F.coalesce(F.col("category_id").cast("string"), F.lit("NULL")).alias("cid"), F.coalesce("brand", F.lit("NULL")).alias("brand"), "money"
+    )
     out = aggregates.cube(ev, ["cid", "brand"], [F.sum("money").alias("money")])
     return out.select(
         F.coalesce(F.col("cid"), F.lit("NULL")).alias("cid"),
@@ -160,14 +164,14 @@ def category_brand_cube(spark: SparkSession, base: str) -> DataFrame:
 
 
 CATEGORY_BRAND_CUBE_SQL = C.with_sql(C.BEHAVIOR_SQL) + """
-SELECT coalesce(category_id::VARCHAR, 'NULL') AS cid, coalesce(brand, 'NULL') AS brand,
-       grouping(category_id, brand)::INTEGER AS level, sum(money) AS money
-FROM behavior WHERE money IS NOT NULL GROUP BY CUBE (category_id, brand)"""
+SELECT coalesce(c, 'NULL') AS cid, coalesce(b, 'NULL') AS brand, grouping(c, b)::INTEGER AS level, sum(money) AS money
+FROM (SELECT coalesce(category_id::VARCHAR, 'NULL') AS c, coalesce(brand, 'NULL') AS b, money FROM behavior WHERE money IS NOT NULL)
+GROUP BY CUBE (c, b)"""
 
 
 def category_hourly_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Hourly pay revenue per category with the category's name from the dimension table."""
-    ev = _typed(spark, base).where(
+    ev = _typed(spark, base, 
         (F.col("etype") == "pay") & F.col("ts_ms").isNotNull() & F.col("category_id").isNotNull() & F.col("money").isNotNull()
     ).withColumn("ts", F.timestamp_millis("ts_ms"))
     hourly = windows.window_aggregate(
@@ -193,7 +197,7 @@ def member_city_spend(spark: SparkSession, base: str) -> DataFrame:
     Payments are summed per user before the join, so the member join sees
     one row per paying user however many payments a hot account makes.
     """
-    ev = _typed(spark, base).where((F.col("etype") == "pay") & F.col("money").isNotNull())
+    ev = _typed(spark, base, (F.col("etype") == "pay") & F.col("money").isNotNull())
     per_user = ev.groupBy("user_id").agg(F.sum("money").alias("_rev"), F.count(F.lit(1)).alias("_n"))
     m = C.members(spark, base).select(F.col("member_id").alias("user_id"), "city", "gender")
     joined = per_user.join(m, "user_id", "left")
@@ -210,7 +214,7 @@ WHERE etype = 'pay' AND money IS NOT NULL GROUP BY ALL"""
 
 def user_behavior_counts(spark: SparkSession, base: str) -> DataFrame:
     """Record count per user and behaviour exactly as sent."""
-    ev = C.behavior(spark, base).where(F.col("event_type").isNotNull())
+    ev = C.behavior(spark, base, F.col("event_type").isNotNull())
     return ev.groupBy("user_id", F.col("event_type").alias("behavior")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -220,7 +224,7 @@ SELECT user_id, event_type AS behavior, count(*) AS cnt FROM behavior WHERE even
 
 def behavior_rows_for_append(spark: SparkSession, base: str) -> DataFrame:
     """Every non-pay record (exact comparison) with its broker timestamp, for an append-only table."""
-    ev = C.behavior(spark, base).where(F.col("event_type").isNotNull() & (F.col("event_type") != "pay"))
+    ev = C.behavior(spark, base, F.col("event_type").isNotNull() & (F.col("event_type") != "pay"))
     return ev.select(
         "user_id", F.col("product_id").alias("item_id"), F.col("event_type").alias("behavior"),
         F.col("kafka_ts").alias("ts"), "kafka_partition", "kafka_offset",
@@ -234,7 +238,7 @@ FROM behavior WHERE event_type IS NOT NULL AND event_type <> 'pay'"""
 
 def user_totals(spark: SparkSession, base: str) -> DataFrame:
     """Money total and counted records per user (rows with NULL money ignored)."""
-    ev = C.behavior(spark, base).where(F.col("money").isNotNull())
+    ev = C.behavior(spark, base, F.col("money").isNotNull())
     return ev.groupBy("user_id").agg(F.sum("money").alias("total"), F.count(F.lit(1)).alias("events"))
 
 
@@ -244,7 +248,7 @@ SELECT user_id, sum(money) AS total, count(*) AS events FROM behavior WHERE mone
 
 def user_periodic_flush(spark: SparkSession, base: str) -> DataFrame:
     """Money per user in each 30-minute event-time period, each row counted in its own period."""
-    ev = C.behavior(spark, base).where(F.col("ts_ms").isNotNull() & F.col("money").isNotNull())
+    ev = C.behavior(spark, base, F.col("ts_ms").isNotNull() & F.col("money").isNotNull())
     ev = ev.withColumn("ts", F.timestamp_millis("ts_ms"))
     out = windows.window_aggregate(ev, ["user_id"], "ts", "30 minutes", [F.sum("money").alias("money"), F.count(F.lit(1)).alias("events")])
     return out.select("user_id", F.col("window_start").alias("period_start"), F.col("window_end").alias("period_end"), "money", "events")
@@ -269,7 +273,7 @@ SELECT user_id, kafka_ts + INTERVAL 5 MINUTE AS fire_at, count(*) AS registratio
 
 def arrival_tumble_counts(spark: SparkSession, base: str) -> DataFrame:
     """Events and money per type in 10-minute windows of the broker arrival clock."""
-    ev = _typed(spark, base).where(F.col("etype").isNotNull())
+    ev = _typed(spark, base, F.col("etype").isNotNull())
     out = windows.window_aggregate(
         ev.withColumn("event_type", F.col("etype")), ["event_type"], "kafka_ts", "10 minutes",
         [F.count(F.lit(1)).alias("events"), F.sum("money").alias("money")],
@@ -288,7 +292,7 @@ FROM behavior WHERE etype IS NOT NULL GROUP BY ALL"""
 
 def user_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per user, event-time sessions closed by more than 30 minutes of inactivity."""
-    ev = C.behavior(spark, base).where(F.col("ts_ms").isNotNull()).withColumn("ts", F.timestamp_millis("ts_ms"))
+    ev = C.behavior(spark, base, F.col("ts_ms").isNotNull()).withColumn("ts", F.timestamp_millis("ts_ms"))
     s = windows.sessions(
         ev, ["user_id"], "ts", 30 * C.MINUTE_US,
         [F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("money"), F.lit(0.0)).alias("money")],
@@ -329,7 +333,7 @@ FROM n GROUP BY user_id, sid"""
 
 def user_count_window_sum(spark: SparkSession, base: str) -> DataFrame:
     """Money of each full group of 5 consecutive records per user, by arrival."""
-    ev = C.behavior(spark, base).where(F.col("money").isNotNull())
+    ev = C.behavior(spark, base, F.col("money").isNotNull())
     numbered = windows.count_window_numbers(ev, ["user_id"], _arrival(), _arrival_us(), 5)
     pos = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     out = numbered.groupBy("user_id", "window_no").agg(
@@ -352,7 +356,7 @@ GROUP BY user_id, window_no HAVING count(*) = 5"""
 
 def count_window_sorted(spark: SparkSession, base: str) -> DataFrame:
     """Each user's records in full chunks of 5 by arrival, each chunk sorted by money descending."""
-    ev = C.behavior(spark, base).where(F.col("money").isNotNull())
+    ev = C.behavior(spark, base, F.col("money").isNotNull())
     numbered = windows.count_window_numbers(ev, ["user_id"], _arrival(), _arrival_us(), 5)
     full = windows.full_count_windows(numbered, ["user_id"], 5)
     ranked = topn.top_n(full, ["user_id", "window_no"], [F.col("money").desc(), *_arrival()], 5, rank="pos")
@@ -374,7 +378,7 @@ FROM f WHERE fill = 5"""
 
 def user_running_spend(spark: SparkSession, base: str) -> DataFrame:
     """After every record, the user's money total so far in arrival order."""
-    ev = C.behavior(spark, base).where(F.col("money").isNotNull())
+    ev = C.behavior(spark, base, F.col("money").isNotNull())
     r = running(ev, ["user_id"], _arrival(), {"_t": ("sum", aggregates.exact_money(F.col("money")))}, _arrival_us())
     return r.select("kafka_partition", "kafka_offset", "user_id", "money", F.col("_t").cast("double").alias("running_total"))
 
@@ -388,7 +392,7 @@ FROM behavior WHERE money IS NOT NULL"""
 
 def user_running_max(spark: SparkSession, base: str) -> DataFrame:
     """After every record, the user's largest money so far and the earliest event holding it."""
-    ev = C.behavior(spark, base).where(F.col("money").isNotNull())
+    ev = C.behavior(spark, base, F.col("money").isNotNull())
     best = F.struct(
         F.col("money").alias("m"), (-_arrival_us()).alias("t"), (-F.col("kafka_partition")).alias("p"),
         (-F.col("kafka_offset")).alias("o"), F.col("event_id").alias("e"),
@@ -407,7 +411,7 @@ WINDOW w AS (PARTITION BY user_id ORDER BY kafka_ts, kafka_partition, kafka_offs
 
 def product_running_reach(spark: SparkSession, base: str) -> DataFrame:
     """After every record, distinct users and events so far for its product and event type."""
-    ev = _typed(spark, base).where(F.col("etype").isNotNull()).withColumn("event_type", F.col("etype"))
+    ev = _typed(spark, base, F.col("etype").isNotNull()).withColumn("event_type", F.col("etype"))
     group = ["product_id", "event_type"]
     seen = running(ev, group + ["user_id"], _arrival(), {"_k": ("sum", F.lit(1).cast("long"))}, _arrival_us())
     first = (F.col("_k") == 1).cast("long")
@@ -425,7 +429,7 @@ FROM f WINDOW w AS (PARTITION BY product_id, etype ORDER BY kafka_ts, kafka_part
 
 def user_last_actions(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """After every record, the user's last 10 actions, oldest first."""
-    ev = C.behavior(spark, base).where(F.col("event_type").isNotNull())
+    ev = C.behavior(spark, base, F.col("event_type").isNotNull())
     r = trailing.last_n(ev, ["user_id"], _arrival(), _arrival_us(), F.col("event_type"), n, "actions")
     return r.select("kafka_partition", "kafka_offset", "user_id", "actions")
 
@@ -439,7 +443,7 @@ FROM behavior WHERE event_type IS NOT NULL"""
 
 def user_recent_actions_ttl(spark: SparkSession, base: str, ttl_us: int = 30 * C.MINUTE_US) -> DataFrame:
     """After every record, the user's actions of the last 30 minutes of arrival time, oldest first."""
-    ev = C.behavior(spark, base).where(F.col("event_type").isNotNull())
+    ev = C.behavior(spark, base, F.col("event_type").isNotNull())
     r = trailing.within_time(ev, ["user_id"], list(ARRIVAL_ORDER), _arrival_us(), F.col("event_type"), ttl_us, "actions")
     return r.select("kafka_partition", "kafka_offset", "user_id", "actions")
 
@@ -461,7 +465,7 @@ def user_spend_ttl(spark: SparkSession, base: str, ttl_us: int = 30 * C.MINUTE_U
     sum.  Computed as the running total minus the running total just before
     the latest restart, both exact decimals.
     """
-    ev = C.behavior(spark, base).where(F.col("money").isNotNull()).withColumn("_m", aggregates.exact_money(F.col("money")))
+    ev = C.behavior(spark, base, F.col("money").isNotNull()).withColumn("_m", aggregates.exact_money(F.col("money")))
     a = running(ev, ["user_id"], _arrival(), {"_prev": ("max", _arrival_us())}, _arrival_us(), exclusive=True)
     a = running(a, ["user_id"], _arrival(), {"_cum": ("sum", F.col("_m"))}, _arrival_us())
     restart = F.col("_prev").isNull() | (_arrival_us() - F.col("_prev") >= F.lit(ttl_us))
@@ -507,7 +511,7 @@ FROM behavior"""
 
 def partition_watermark_lag(spark: SparkSession, base: str, delay_us: int = 2 * C.MINUTE_US) -> DataFrame:
     """Per input partition, its watermark, its lag behind the most advanced one, and the slowest partition."""
-    ev = C.behavior(spark, base).withColumn("event_ts", F.timestamp_millis("ts_ms"))
+    ev = C.read_table(spark, base, "behavior_events").withColumn("event_ts", F.timestamp_millis("ts_ms"))
     return eventtime.partition_watermarks(ev, "kafka_partition", "event_ts", delay_us)
 
 
@@ -565,7 +569,7 @@ SELECT kafka_partition, kafka_offset, product_id, catalog.name AS product_name F
 
 def catalog_brand_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Pay revenue per brand as the catalog stood when each payment arrived."""
-    facts = _typed(spark, base).where((F.col("etype") == "pay") & F.col("money").isNotNull()).select(
+    facts = _typed(spark, base, (F.col("etype") == "pay") & F.col("money").isNotNull()).select(
         "product_id", "money", "kafka_ts", "kafka_partition", "kafka_offset"
     )
     out = _catalog_as_of(spark, base, facts)
@@ -606,7 +610,7 @@ WHERE v.etype = 'view' AND p.etype = 'pay'"""
 
 def view_pay_interval_join(spark: SparkSession, base: str, span_us: int = 10 * C.MINUTE_US) -> DataFrame:
     """Pairs of a view and a pay of the same user and product with view - 10 min <= pay < view + 10 min."""
-    ev = C.behavior(spark, base).where(F.col("ts_ms").isNotNull())
+    ev = C.behavior(spark, base, F.col("ts_ms").isNotNull())
     views = ev.where(is_event_type(F.col("event_type"), "view")).select(
         F.col("user_id").alias("v_user"), F.col("product_id").alias("v_product"),
         F.col("event_id").alias("view_event_id"), (F.col("ts_ms") * 1000).alias("v_us"),
@@ -639,7 +643,7 @@ def concat_with_null_udf(spark: SparkSession, base: str) -> DataFrame:
 
     register_concat_null(spark)
     ev = C.read_table(spark, base, "behavior_events")
-    joined = concat_null_as_text(F.col("user_id").cast("string"), F.col("event_type"), F.col("brand"))
+    joined = F.call_function("myconcat", F.col("user_id").cast("string"), F.col("event_type"), F.col("brand"))
     return ev.select("kafka_partition", "kafka_offset", joined.alias("joined"))
 
 
@@ -649,8 +653,9 @@ SELECT kafka_partition, kafka_offset,
 FROM behavior_events"""
 
 
-def user_key_partitioning(spark: SparkSession, base: str, partitions: int = 16) -> DataFrame:
+def user_key_partitioning(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
     """Hash-partition all records by user and report how many partitions hold each user's rows."""
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ev = layout.by_key(C.read_table(spark, base, "behavior_events"), partitions, "user_id")
     tagged = ev.select("user_id", F.spark_partition_id().alias("_part"))
     return tagged.groupBy("user_id").agg(
@@ -662,9 +667,10 @@ USER_KEY_PARTITIONING_SQL = """
 SELECT user_id, count(*) AS rows, 1::INTEGER AS partitions FROM behavior_events GROUP BY user_id"""
 
 
-def balanced_repartition(spark: SparkSession, base: str, partitions: int = 16, method: str = "round_robin") -> DataFrame:
+def balanced_repartition(spark: SparkSession, base: str, partitions: int | None = None, method: str = "round_robin") -> DataFrame:
     """Redistribute skewed records evenly and report rows per partition, and of the hottest product."""
     ev = C.read_table(spark, base, "behavior_events")
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = layout.round_robin(ev, partitions) if method == "round_robin" else layout.hashed_spread(ev, partitions, "kafka_partition", "kafka_offset")
     tagged = spread.select("product_id", F.spark_partition_id().alias("part"))
     per_product = tagged.groupBy("part", "product_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -672,8 +678,8 @@ def balanced_repartition(spark: SparkSession, base: str, partitions: int = 16, m
 
 
 def custom_row_sink(spark: SparkSession, base: str) -> DataFrame:
-    """Deliver pay records to user code with per-task open, write and close; returns one receipt per task."""
+    """Deliver every record to user code with per-task open, write and close; returns one receipt per task."""
     from tidemark.streaming.sinks import CountingRowWriter, deliver_rows
 
-    ev = _typed(spark, base).where(F.col("etype") == "pay").select("kafka_partition", "kafka_offset", "user_id", "money")
+    ev = C.behavior(spark, base).select("kafka_partition", "kafka_offset", "user_id", "money")
     return deliver_rows(ev, CountingRowWriter)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import strip
+from tidemark.functions.text import strip, to_number
 
 # Reasons in the order they are checked.
 REASONS = ("null", "field_count", "bad_ts", "empty_id", "bad_money")
@@ -23,16 +23,19 @@ def _fields(payload: Column) -> list[Column]:
     return [strip(F.get(parts, i)) for i in range(4)], F.size(parts)
 
 
-def with_game_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``valid``, ``reason`` and typed ``ts_ms, ts, game_id, zone_id, money`` (NULL when invalid)."""
+def with_game_fields(df: DataFrame, payload: str = "payload", need_ids: bool = True) -> DataFrame:
+    """Add ``valid``, ``reason`` and typed ``ts_ms, ts, game_id, zone_id, money`` (NULL when invalid).
+
+    An empty game or zone id fails the record only with ``need_ids``.
+    """
     (f_ts, f_game, f_zone, f_money), n = _fields(F.col(payload))
     ts_ms = F.when(f_ts.rlike(_INTEGER), f_ts.try_cast("bigint"))
-    money = f_money.try_cast("double")
+    money = to_number(f_money)
     reason = (
         F.when(F.col(payload).isNull(), F.lit("null"))
         .when(n != 4, F.lit("field_count"))
         .when(ts_ms.isNull(), F.lit("bad_ts"))
-        .when((f_game == "") | (f_zone == ""), F.lit("empty_id"))
+        .when(F.lit(need_ids) & ((f_game == "") | (f_zone == "")), F.lit("empty_id"))
         .when(money.isNull(), F.lit("bad_money"))
     )
     valid = reason.isNull()
@@ -48,5 +51,5 @@ def with_game_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
 
 
 def parse_game_records(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Typed top-ups only; records that fail any check are dropped."""
-    return with_game_fields(df, payload).where(F.col("valid")).drop("valid", "reason")
+    """Typed top-ups only; payloads without four fields, an integer time and a numeric money are dropped."""
+    return with_game_fields(df, payload, need_ids=False).where(F.col("valid")).drop("valid", "reason")

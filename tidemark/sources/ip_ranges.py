@@ -14,7 +14,7 @@ _INTEGER = r"^[0-9]+$"
 
 
 def parse_ranges(df: DataFrame, line: str = "line") -> DataFrame:
-    """Lines to ``start_num, end_num, province, city``; bad lines dropped."""
+    """Lines to ``start_num, end_num, province, city``; bad and repeated lines dropped."""
     parts = F.split(F.col(line), r"\|", -1)
     start = F.get(parts, 2)
     end = F.get(parts, 3)
@@ -29,4 +29,4 @@ def parse_ranges(df: DataFrame, line: str = "line") -> DataFrame:
         end.cast("long").alias("end_num"),
         F.get(parts, 6).alias("province"),
         F.get(parts, 7).alias("city"),
-    )
+    ).distinct()

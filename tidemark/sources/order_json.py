@@ -1,6 +1,7 @@
 """Order payloads: JSON objects to typed rows.
 
-Scalars are read as text first and converted here, so that a quoted number
+Payloads are read as variants, so that members of unexpected types do no harm.
+Scalars are taken as text and converted here, so that a quoted number
 (``"money": "3.51"``) and a plain one both parse and a wrong type nulls one
 field instead of the record.  A payload that is not one complete JSON object
 with a string ``oid`` is malformed and dropped.
@@ -10,30 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-ORDER_SCHEMA = T.StructType(
-    [
-        T.StructField("oid", T.StringType()),
-        T.StructField("uid", T.StringType()),
-        T.StructField("cid", T.StringType()),
-        T.StructField("money", T.StringType()),
-        T.StructField("ts", T.StringType()),
-        T.StructField("longitude", T.StringType()),
-        T.StructField("latitude", T.StringType()),
-        T.StructField(
-            "addr",
-            T.StructType([T.StructField("province", T.StringType()), T.StructField("city", T.StringType())]),
-        ),
-        T.StructField("items", T.ArrayType(T.StringType())),
-        T.StructField("_malformed", T.StringType()),
-    ]
-)
+from tidemark.functions.text import to_number
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
 _INTEGRAL = r"^-?[0-9]+$"
-# A JSON string value for oid starts with a quote after the key.
-_STRING_OID = r'"oid"\s*:\s*"'
 
 
 def _integral(col: Column) -> Column:
@@ -44,35 +25,42 @@ def parse_orders(df: DataFrame, payload: str = "payload", keep_malformed: bool =
     """Add typed order columns; drop malformed payloads unless ``keep_malformed``.
 
     Added: oid, uid, cid, money, ts_ms, ts, longitude, latitude, province,
-    city, n_items and ``well_formed``.
+    city, n_items, ``is_object`` (one complete JSON object) and ``well_formed``
+    (its ``oid`` is a string too).
     """
-    j = F.from_json(F.col(payload), ORDER_SCHEMA, _JSON_OPTIONS)
-    out = df.withColumn("_order", j)
+    text = F.col(payload)
+    # The payload stands between two members of an outer object.  Unless it is exactly one JSON
+    # value, the outer text does not parse or the second member, unlike any payload, is missing.
+    mark = F.xxhash64(text)
+    order = F.try_parse_json(F.concat(F.lit('{"order":'), text, F.lit(',"mark":'), mark.cast("string"), F.lit("}")))
+    out = df.withColumn("_order", order)
     o = F.col("_order")
-    well_formed = (
-        F.col(payload).isNotNull()
-        & o.isNotNull()
-        & o["_malformed"].isNull()
-        & o["oid"].isNotNull()
-        & F.col(payload).rlike(_STRING_OID)
-    )
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(o, path, "variant"))
+
+    def member(path: str) -> Column:
+        return F.try_variant_get(o, f"$.order.{path}", "string")
+
+    is_object = F.coalesce((F.try_variant_get(o, "$.mark", "bigint") == mark) & kind("$.order").startswith("OBJECT"), F.lit(False))
     out = out.select(
         "*",
-        well_formed.alias("well_formed"),
-        o["oid"].alias("oid"),
-        _integral(o["uid"]).alias("uid"),
-        _integral(o["cid"]).alias("cid"),
-        o["money"].try_cast("double").alias("money"),
-        _integral(o["ts"]).alias("ts_ms"),
-        o["longitude"].try_cast("double").alias("longitude"),
-        o["latitude"].try_cast("double").alias("latitude"),
-        o["addr"]["province"].alias("province"),
-        o["addr"]["city"].alias("city"),
-        F.coalesce(F.size(o["items"]), F.lit(0)).alias("n_items_raw"),
+        is_object.alias("is_object"),
+        (is_object & F.coalesce(kind("$.order.oid") == "STRING", F.lit(False))).alias("well_formed"),
+        member("oid").alias("oid"),
+        _integral(member("uid")).alias("uid"),
+        _integral(member("cid")).alias("cid"),
+        to_number(member("money")).alias("money"),
+        _integral(member("ts")).alias("ts_ms"),
+        to_number(member("longitude")).alias("longitude"),
+        to_number(member("latitude")).alias("latitude"),
+        member("addr.province").alias("province"),
+        member("addr.city").alias("city"),
+        F.coalesce(F.size(F.try_variant_get(o, "$.order.items", "array<variant>")), F.lit(0)).alias("n_items_raw"),
     ).drop("_order")
     out = out.withColumn("ts", F.timestamp_millis(F.col("ts_ms"))).withColumn(
         "n_items", F.greatest(F.col("n_items_raw"), F.lit(0)).cast("int")
     ).drop("n_items_raw")
     if not keep_malformed:
-        out = out.where(F.col("well_formed")).drop("well_formed")
+        out = out.where(F.col("well_formed")).drop("well_formed", "is_object")
     return out

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.sources import file_tail
 
 
-def _run(df: DataFrame, checkpoint: str, table: str, timeout_s: int = 600) -> None:
+def _run(df: DataFrame, checkpoint: str, table: str) -> None:
     q = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").start(table)
     try:
         q.processAllAvailable()
     finally:
         q.stop()
-    q.awaitTermination(timeout_s)
+    q.awaitTermination()
 
 
 def folder_lines_to_table(spark: SparkSession, folder: str, checkpoint: str, table: str, max_files_per_trigger: int = 1) -> None:

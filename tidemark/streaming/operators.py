@@ -3,7 +3,7 @@
 The batch jobs compute per-record streaming results over whole tables.  The
 functions here are the same operators as streaming queries, for inputs that
 keep arriving: a watermark bounds the state Spark keeps, copies of a record
-are dropped within the watermark, and the query's checkpoint makes a restart
+are dropped, and the query's checkpoint makes a restart
 continue exactly where it stopped.
 
 * ``windowed_totals``: event-time window aggregates with a watermark; rows
@@ -39,14 +39,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 
-def drop_copies(stream: DataFrame, event_ts: str, delay: str, record_id: Sequence[str]) -> DataFrame:
-    """Watermark ``event_ts`` by ``delay`` and keep one copy per record id seen within it."""
-    return stream.withWatermark(event_ts, delay).dropDuplicatesWithinWatermark(list(record_id))
+def drop_copies(stream: DataFrame, record_id: Sequence[str], event_ts: str | None = None, delay: str | None = None) -> DataFrame:
+    """Keep one copy of every record, however late it comes.
+
+    The ids seen stay in state, since a watermark would drop late records along with copies;
+    keep that state in RocksDB.  ``event_ts`` and ``delay`` set a watermark after that, for
+    operators that time their keys out by it.
+    """
+    once = stream.dropDuplicates(list(record_id))
+    return once if event_ts is None else once.withWatermark(event_ts, delay)
 
 
 def windowed_totals(
@@ -54,9 +61,9 @@ def windowed_totals(
 ) -> DataFrame:
     """Aggregates per key and event-time window (tumbling, or sliding when ``slide`` is given).
 
-    ``stream`` must carry a watermark on ``event_ts`` (see ``drop_copies``).
-    In update mode each trigger emits the windows it changed; in append mode
-    a window is emitted once, when the watermark passes its end.
+    In update mode each trigger emits the windows it changed, and without a
+    watermark every late row still counts.  In append mode, which needs one, a
+    window is emitted once, when the watermark passes its end.
     """
     w = F.window(event_ts, size, slide) if slide else F.window(event_ts, size)
     out = stream.groupBy(w.alias("w"), *keys).agg(*aggs)
@@ -621,6 +628,17 @@ def interval_join(
     return left.join(right, on=cond, how="inner")
 
 
+def _largest_before(spark, folder: str, column: str, batch_id: int) -> int | None:
+    """The largest value that batches before ``batch_id`` left in ``folder``, on any storage; None before the first."""
+    try:
+        marks = spark.read.schema(f"{column} LONG, batch LONG").parquet(folder)
+        return marks.where(F.col("batch") < batch_id).agg(F.max(column)).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class LateRowSplitter:
     """Split micro-batches into on-time and late rows by the watermark at each row's arrival.
 
@@ -640,12 +658,7 @@ class LateRowSplitter:
         self.on_time, self.late = on_time, late
 
     def _mark_before(self, spark, batch_id: int) -> int | None:
-        import glob as _glob
-
-        if not _glob.glob(f"{self.folder}/batch=*"):
-            return None
-        row = spark.read.parquet(self.folder).where(F.col("batch") < batch_id).agg(F.max("mark_us")).first()
-        return row[0]
+        return _largest_before(spark, self.folder, "mark_us", batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from tidemark.operators.eventtime import mark_late
@@ -684,12 +697,7 @@ class GlobalCountWindows:
         self.size, self.order, self.split, self.partials = size, list(order), split, dict(partials)
 
     def _rows_before(self, spark, batch_id: int) -> int:
-        import glob as _glob
-
-        if not _glob.glob(f"{self.folder}/counts/batch=*"):
-            return 0
-        row = spark.read.parquet(f"{self.folder}/counts").where(F.col("batch") < batch_id).agg(F.max("rows")).first()
-        return int(row[0] or 0)
+        return _largest_before(spark, f"{self.folder}/counts", "rows", batch_id) or 0
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from tidemark.operators.scan import running
@@ -721,16 +729,19 @@ class GlobalCountWindows:
 
 
 def run_available(df: DataFrame, checkpoint: str, output_mode: str = "append", path: str | None = None,
-                  batch_writer=None, timeout_s: int = 1800) -> None:
+                  batch_writer=None, timeout_s: int | None = None) -> None:
     """Process everything available now, then stop; a later call with the same checkpoint continues.
 
+    It takes as long as it needs unless ``timeout_s`` is given.
     Writes append-mode output to a parquet table at ``path``, or hands each
     micro-batch to ``batch_writer(df, batch_id)`` (for update-mode output).
     """
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).trigger(availableNow=True)
     q = w.foreachBatch(batch_writer).start() if batch_writer else w.format("parquet").start(path)
     try:
-        if not q.awaitTermination(timeout_s):
+        if timeout_s is None:
+            q.awaitTermination()
+        elif not q.awaitTermination(timeout_s):
             raise TimeoutError(f"stream did not finish within {timeout_s} s")
     finally:
         q.stop()
