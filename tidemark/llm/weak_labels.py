@@ -27,7 +27,7 @@ FEWEST_WORDS = 20
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), f"{SPACE}+", -1), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{SPACE}+", -1), "")
 
 
 def votes(text: Column) -> Column:
@@ -71,12 +71,9 @@ def fit_labellers(patterns: np.ndarray, counts: np.ndarray, passes: int = 100) -
 
 
 def features(text: Column) -> Column:
-    """Each word, and its shape with runs of small and of capital letters as one letter each."""
-
-    def shape(word: Column) -> Column:
-        return F.concat(F.lit("\t"), F.regexp_replace(F.regexp_replace(word, r"\p{Ll}+", "a"), r"\p{Lu}+", "A"))
-
-    return let(_words(text), lambda w: F.concat(w, F.transform(w, shape)))
+    """Each word, and its shape: a run of small letters is one control character, a run of capitals another."""
+    shapes = F.regexp_replace(F.regexp_replace(text, r"\p{Ll}+", "\x01"), r"\p{Lu}+", "\x02")
+    return F.concat(_words(text), _words(shapes))
 
 
 def train(docs: DataFrame, text_col: str = "text", sample: int = 20_000, size: int = 1 << 16) -> PipelineModel | None:
