@@ -64,3 +64,14 @@ def parse_orders(df: DataFrame, payload: str = "payload", keep_malformed: bool =
     if not keep_malformed:
         out = out.where(F.col("well_formed")).drop("well_formed", "is_object")
     return out
+
+
+def order_items(payload: Column) -> Column:
+    """(pid, qty) of each element of a well-formed payload's ``items``; what is no JSON integer is NULL."""
+
+    def integer(item: Column, name: str) -> Column:
+        is_integer = F.schema_of_variant(F.try_variant_get(item, f"$.{name}", "variant")) == "BIGINT"
+        return F.when(is_integer, F.try_variant_get(item, f"$.{name}", "bigint")).alias(name)
+
+    items = F.try_variant_get(F.try_parse_json(payload), "$.items", "array<variant>")
+    return F.transform(items, lambda i: F.struct(integer(i, "pid"), integer(i, "qty")))
