@@ -3,7 +3,6 @@
 import sys
 import threading
 import time
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import types as T
 
@@ -42,8 +41,7 @@ class FakeService:
 def test_each_key_is_asked_once_and_concurrency_is_bounded():
     svc = FakeService(delay=0.02)
     keys = [(f"k{i}", i) for i in range(40)]
-    with ThreadPoolExecutor(8) as pool:
-        out = _lookup_batch(svc, keys, max_in_flight=4, timeout_s=5.0, pool=pool)
+    out = _lookup_batch(svc, keys, max_in_flight=4, timeout_s=5.0)
     assert sorted(svc.calls) == sorted(keys)
     assert svc.peak <= 4
     assert out[("k7", 7)] == ({"answer": "k7-7"}, None)
@@ -52,10 +50,9 @@ def test_each_key_is_asked_once_and_concurrency_is_bounded():
 def test_timeouts_errors_and_unknown_keys():
     svc = FakeService()
     keys = [("slow", 1), ("boom", 2), ("none", 3), ("ok", 4)]
-    with ThreadPoolExecutor(4) as pool:
-        t = time.monotonic()
-        out = _lookup_batch(svc, keys, max_in_flight=4, timeout_s=0.3, pool=pool)
-        assert time.monotonic() - t < 1.5
+    t = time.monotonic()
+    out = _lookup_batch(svc, keys, max_in_flight=4, timeout_s=0.3)
+    assert time.monotonic() - t < 1.5
     assert out[("slow", 1)] == (None, TIMEOUT)
     assert out[("boom", 2)][0] is None and "service said 500" in out[("boom", 2)][1]
     assert out[("none", 3)] == (None, NOT_FOUND)
@@ -76,3 +73,14 @@ def test_enrich_keeps_every_row_in_order(spark):
     errors = [r.lookup_error for r in out]
     assert errors[0] is None and errors[2] == NO_KEY and errors[4] == NO_KEY and errors[5] == NOT_FOUND
     assert "RuntimeError" in errors[3]
+
+
+def test_a_hung_call_delays_no_other():
+    class OneHangs:
+        def lookup(self, key):
+            if key == 0:
+                time.sleep(2)
+            return {"value": key}
+
+    answers = _lookup_batch(OneHangs(), [(0,), (1,), (2,)], max_in_flight=1, timeout_s=0.2)
+    assert answers == {(0,): (None, "timeout"), (1,): ({"value": 1}, None), (2,): ({"value": 2}, None)}

@@ -1,6 +1,6 @@
 """Enrich rows by asking an external service, many requests in flight per task.
 
-Each task builds one client and one bounded thread pool.  Per Arrow batch the
+Each task builds one client and starts a thread per call.  Per Arrow batch the
 distinct keys are looked up once each, so a key repeated in a batch (a hot
 key) costs one request, and the answers are mapped back onto every row.  A
 call that fails, times out or finds nothing leaves the result fields NULL
@@ -8,14 +8,15 @@ and says why in an error column; the row itself is always kept.
 
 Rows keep their partition and their order within it, and no shuffle is
 added.  The load on the service is at most ``tasks x max_in_flight``
-concurrent requests; size ``max_in_flight`` to what the service allows.
+concurrent requests beside abandoned ones; size ``max_in_flight`` to what the service allows.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_COMPLETED, Future, wait
+from threading import Thread
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -25,7 +26,21 @@ NOT_FOUND = "not_found"
 TIMEOUT = "timeout"
 
 
-def _lookup_batch(client, keys: list[tuple], max_in_flight: int, timeout_s: float, pool) -> dict[tuple, tuple]:
+def _call(lookup: Callable, key: tuple) -> Future:
+    """The answer to come of a lookup that starts at once, in a thread of its own, so that a hung call delays no other."""
+    answer: Future = Future()
+
+    def run() -> None:
+        try:
+            answer.set_result(lookup(*key))
+        except Exception as exc:
+            answer.set_exception(exc)
+
+    Thread(target=run, daemon=True).start()
+    return answer
+
+
+def _lookup_batch(client, keys: list[tuple], max_in_flight: int, timeout_s: float) -> dict[tuple, tuple]:
     """Answers for distinct keys: key -> (result dict or None, error text or None).
 
     At most ``max_in_flight`` calls run at once; each one gets ``timeout_s``
@@ -36,7 +51,7 @@ def _lookup_batch(client, keys: list[tuple], max_in_flight: int, timeout_s: floa
     running: dict = {}
 
     def start(k):
-        running[pool.submit(client.lookup, *k)] = (k, time.monotonic())
+        running[_call(client.lookup, k)] = (k, time.monotonic())
 
     for k in pending:
         start(k)
@@ -56,7 +71,6 @@ def _lookup_batch(client, keys: list[tuple], max_in_flight: int, timeout_s: floa
                 except Exception as exc:
                     out[k] = (None, f"{type(exc).__name__}: {exc}")
             elif now - started >= timeout_s:
-                fut.cancel()
                 out[k] = (None, TIMEOUT)
             else:
                 continue
@@ -99,20 +113,18 @@ def enrich_from_service(
         import pandas as pd
 
         client = client_factory()
-        pool = ThreadPoolExecutor(max_workers=max_in_flight)
         try:
             for pdf in batches:
                 key_frame = pdf[key_cols]
                 has_key = key_frame.notna().all(axis=1)
                 keys = list(dict.fromkeys(key_tuples(key_frame[has_key])))
-                answers = _lookup_batch(client, keys, max_in_flight, timeout_s, pool)
+                answers = _lookup_batch(client, keys, max_in_flight, timeout_s)
                 rows = [answers[k] if ok else (None, NO_KEY)
                         for k, ok in zip(key_tuples(key_frame), has_key)]
                 res = pd.DataFrame({f: [a.get(f) if a else None for a, _ in rows] for f in fields}, index=pdf.index)
                 res[error_col] = [e for _, e in rows]
                 yield pd.concat([pdf, res], axis=1)
         finally:
-            pool.shutdown(wait=False, cancel_futures=True)
             close = getattr(client, "close", None)
             if close:
                 close()
