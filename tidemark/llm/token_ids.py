@@ -20,7 +20,8 @@ class TokenIds:
     """Encodes texts exactly as ``Tokenizer.from_file(path)`` does without special tokens.
 
     For tokenizers that lower-case, never join characters across white space, and mark the
-    last token of each part with ``</w>``.  Up to ``REMEMBERED`` distinct words are kept.
+    last token of each part with ``</w>``.  Up to ``REMEMBERED`` distinct words are kept, and
+    as many parts, which words that differ in case or punctuation share.
     """
 
     def __init__(self, path: str):
@@ -33,6 +34,7 @@ class TokenIds:
         for token, i in self._full.get_vocab().items():
             self._closes[i] = token.endswith("</w>")
         self._known: dict[bytes, bytes] = {}
+        self._parts: dict[str, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
@@ -46,23 +48,24 @@ class TokenIds:
         return b"".join(ids)
 
     def _learn(self, words: list[bytes]) -> None:
-        simple, counts, parts = [], [], []
+        if len(self._parts) > REMEMBERED:
+            self._parts.clear()
+        simple = []
         for word in words:
             text = word.decode()
             if _SIMPLE.fullmatch(text) and "<|" not in text:
-                found = _PARTS.findall(text.lower())
-                simple.append(word)
-                counts.append(len(found))
-                parts += found
+                simple.append((word, _PARTS.findall(text.lower())))
             else:
                 self._known[word] = np.array(self._full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if simple:
-            ids = np.array(self._lean.encode(" ".join(parts), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self._closes[ids])[np.cumsum(counts) - 1] + 1
+        new = list({part: None for _, found in simple for part in found if part not in self._parts})
+        if new:
+            ids = np.array(self._lean.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
             raw, at = ids.tobytes(), 0
-            for word, end in zip(simple, (4 * ends).tolist()):
-                self._known[word] = raw[at:end]
+            for part, end in zip(new, (4 * np.flatnonzero(self._closes[ids]) + 4).tolist()):
+                self._parts[part] = raw[at:end]
                 at = end
+        for word, found in simple:
+            self._known[word] = b"".join([self._parts[part] for part in found])
 
 
 @lru_cache(maxsize=2)
