@@ -56,7 +56,9 @@ def test_each_speaker_becomes_the_assistant(spark):
     ]
     frame = spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn long, role string, text string, part string")
     got = {(r.conv_id, r.speaker, r.part): r for r in chat.perspectives(frame).collect()}
-    assert set(got) == {(1, "Ann", 0), (1, "Bo B", 0), (1, "Ann", 1), (None, "unknown", None)}
+    assert set(got) == {(1, "Ann", 0), (1, "Bo B", 0), (1, "Ann", 1), (1, "Bo B", 1), (None, "unknown", None)}
+    silent = got[1, "Bo B", 1]
+    assert (silent.text, silent.masks) == ("<|im_start|>user name=Ann\nLate<|im_end|>\n", [])
     r = got[1, "Ann", 0]
     assert r.text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n<|im_start|>user name=Bo_B\n<|im_end|>\n"

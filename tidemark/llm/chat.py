@@ -37,26 +37,39 @@ def _render(turns: Column, speaker: Column) -> Column:
     return F.aggregate(turns, F.struct(F.lit("").alias("text"), F.array().cast(spans).alias("masks")), step)
 
 
+def _told(parts: DataFrame) -> DataFrame:
+    """Each of the parts (conv_id, part, piece, turns) for every speaker of its conversation.
+
+    Only names and part numbers meet per conversation; the turns stay where their part is.
+    """
+    own = F.array_remove(F.array_distinct(F.transform("turns", lambda t: t.speaker)), SYSTEM)
+    parts = parts.withColumns({"own": own, "at": F.coalesce("part", F.lit(0)), "piece": F.when(F.col("part").isNull(), -1 - F.col("piece")).otherwise(F.col("piece"))})
+    casts = parts.filter("conv_id IS NOT NULL").groupBy("conv_id").agg(
+        F.array_distinct(F.flatten(F.collect_set("own"))).alias("cast"), F.collect_set(F.struct("at", "piece")).alias("places")
+    )
+    long = casts.filter(F.size("places") > 1).select("conv_id", "cast", F.inline("places"))
+    each = parts.join(long, ["conv_id", "at", "piece"], "left").withColumn("speaker", F.explode(F.coalesce("cast", "own")))
+    told = each.select("conv_id", "speaker", "part", let(F.col("speaker"), lambda s: _render(F.col("turns"), s)).alias("r"))
+    return told.select("conv_id", "speaker", "part", "r.text", "r.masks")
+
+
 def perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text") -> DataFrame:
     """(conv_id, speaker, part, text, masks): each dialogue once per speaker, with that speaker as the assistant.
 
     The others are named users, and ``system`` turns stay as they are.  ``masks`` are the
     [start, end) code points to learn from: what the speaker says, with its closing marker.
     ``part`` counts stretches of ``TURNS_TOGETHER`` turn numbers, so no dialogue has to fit
-    one task; a speaker silent in a part has nothing to learn there and no row.  Exact
-    repeats of a turn count once.  Turns of one number go by speaker and text, those without
-    a number come as a last part of their own (null).  A null speaker is ``unknown``, a null
-    text empty, and turns without a conversation id form one conversation.
+    one task; each part comes for every speaker of the whole conversation.  Exact repeats of
+    a turn count once.  Turns of one number go by speaker and text, those without a number
+    come last (a null part).  A null speaker is ``unknown``, a null text empty.  Turns
+    without a conversation id count as one conversation.
     """
     rows = turns.select(
         F.col(id_col).alias("conv_id"), F.floor(F.col(turn_col) / TURNS_TOGETHER).alias("part"),
         F.struct(F.col(turn_col).alias("turn"), F.coalesce(speaker_col, F.lit(UNNAMED)).alias("speaker"), F.coalesce(text_col, F.lit("")).alias("text")).alias("t"),
     )
     parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("t")).alias("turns"))
-    speakers = F.array_remove(F.array_distinct(F.transform("turns", lambda t: t.speaker)), SYSTEM)
-    each = parts.select("conv_id", "part", "turns", F.explode(speakers).alias("speaker"))
-    told = each.select("conv_id", "speaker", "part", let(F.col("speaker"), lambda s: _render(F.col("turns"), s)).alias("r"))
-    return told.select("conv_id", "speaker", "part", "r.text", "r.masks")
+    return _told(parts.withColumn("piece", F.lit(0)))
 
 
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
