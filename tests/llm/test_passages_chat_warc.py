@@ -67,6 +67,18 @@ def test_each_speaker_becomes_the_assistant(spark):
     assert chat.perspectives(frame.limit(0)).count() == 0
 
 
+def test_turns_without_id_or_number_form_bounded_dialogues(spark):
+    # Chat turns made up for the test.
+    turns = [(None, i % 9, f"s{i % 3}", f"a{i}.") for i in range(2000)] + [(5, None, f"s{i % 2}", f"b{i}.") for i in range(1000)] + [(5, 1, "Ann", "c.")]
+    frame = spark.createDataFrame(turns * 2, "conv_id long, turn long, role string, text string")
+    rows = chat.perspectives(frame).collect()
+    assert max(r.text.count("<|im_start|>") for r in rows) < 2 * chat.TURNS_TOGETHER
+    learnt = sorted(r.text[a:b].removesuffix("<|im_end|>") for r in rows for a, b in r.masks)
+    assert learnt == sorted(t[3] for t in turns)
+    assert {r.speaker for r in rows if r.conv_id == 5 and r.part == 0} == {"s0", "s1", "Ann"}
+    assert sum(r.text.count("b7.") for r in rows) == 3
+
+
 def test_archives_round_trip(spark):
     html = ["<p>é</p>" * 50, None, "", "same", "same", "same", "x" * 300_000]
     pages = spark.createDataFrame([(i, f"http://e.com/\n{i}" if i else None, h, 1) for i, h in enumerate(html)], "page_id long, url string, html string, page int")

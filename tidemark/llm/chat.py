@@ -37,6 +37,14 @@ def _render(turns: Column, speaker: Column) -> Column:
     return F.aggregate(turns, F.struct(F.lit("").alias("text"), F.array().cast(spans).alias("masks")), step)
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` (conv_id, part, t) with a ``piece`` by the turn's hash, so that about ``TURNS_TOGETHER`` different turns share one."""
+    sizes = rows.distinct().groupBy(F.col("conv_id").alias("id"), F.col("part").alias("nth")).count().filter(F.col("count") > TURNS_TOGETHER)
+    found = rows.join(sizes, F.col("conv_id").eqNullSafe(F.col("id")) & F.col("part").eqNullSafe(F.col("nth")), "left")
+    pieces = F.ceil(F.coalesce("count", F.lit(1)) / TURNS_TOGETHER)
+    return found.select("conv_id", "part", "t", F.pmod(F.xxhash64("t"), pieces).cast("int").alias("piece"))
+
+
 def _told(parts: DataFrame) -> DataFrame:
     """Each of the parts (conv_id, part, piece, turns) for every speaker of its conversation.
 
@@ -62,14 +70,17 @@ def perspectives(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tur
     one task; each part comes for every speaker of the whole conversation.  Exact repeats of
     a turn count once.  Turns of one number go by speaker and text, those without a number
     come last (a null part).  A null speaker is ``unknown``, a null text empty.  Turns
-    without a conversation id count as one conversation.
+    without a conversation id count as one conversation.  Where more than ``TURNS_TOGETHER``
+    turns lack an id or a number, they are dealt into dialogues of about that size, and those
+    without an id come only for the speakers in their own dialogue.
     """
     rows = turns.select(
         F.col(id_col).alias("conv_id"), F.floor(F.col(turn_col) / TURNS_TOGETHER).alias("part"),
         F.struct(F.col(turn_col).alias("turn"), F.coalesce(speaker_col, F.lit(UNNAMED)).alias("speaker"), F.coalesce(text_col, F.lit("")).alias("text")).alias("t"),
     )
-    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("t")).alias("turns"))
-    return _told(parts.withColumn("piece", F.lit(0)))
+    loose = F.col("conv_id").isNull() | F.col("t.turn").isNull()
+    dealt = rows.filter(~loose).withColumn("piece", F.lit(0)).unionByName(_dealt(rows.filter(loose)))
+    return _told(dealt.groupBy("conv_id", "part", "piece").agg(F.sort_array(F.collect_set("t")).alias("turns")))
 
 
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
