@@ -14,7 +14,8 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "random")
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+#: Part of a long token: up to an equals sign between name and value, or with the padding at its end.
+TOKEN = r"(?=[A-Za-z0-9+/_=-]{20})[A-Za-z0-9+/_-]+(?:=+(?![A-Za-z0-9+/_=-]))?"
 #: Encodings in the order they are tried: what its tokens look like, and its symbols.
 ENCODINGS = (
     (r"[0-9a-f]+", "0123456789abcdef"),
@@ -107,7 +108,7 @@ def randomness(token: Column) -> Column:
 
 def _candidates(text: Column) -> Column:
     """Long tokens with digits and letters: their span, length class and how little they look like noise (tenths of powers of ten)."""
-    spans = _matches(text, TOKEN, KINDS.index("random"))
+    spans = _matches(text, TOKEN, KINDS.index("random"), least=min(LEVELS))
     tokens = F.transform(spans, lambda s: F.struct(s.alias("span"), F.substring(text, s.start + 1, s.end - s.start).alias("token")))
     mixed = F.filter(tokens, lambda t: t.token.rlike("[0-9]") & t.token.rlike("[A-Za-z]"))
     scored = F.transform(
