@@ -19,8 +19,11 @@ from tidemark.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language the model can tell."""
-    return identify(docs, fit_documents(docs)).filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Drop documents in no language the model can tell; if no document names its language, only those without a letter."""
+    model = fit_documents(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return identify(docs, model).filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -104,6 +104,12 @@ def test_damaged_records_are_named():
         list(warc.frames(io.BytesIO(frame[:-6])))
 
 
+def test_documents_without_a_named_language_are_kept(spark):
+    docs = spark.createDataFrame([(1, "Some words", None), (2, "12 — 🙂", None), (3, None, "en"), (4, "слово", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline(spark, data_root, folder):
     folder = os.path.join(data_root, folder)
