@@ -48,6 +48,15 @@ def test_planted_passages(spark):
     assert passages.repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_common_phrases_nearby_do_not_dilute_a_passage():
+    same, phrase = np.arange(55), np.arange(900, 904)
+    a, b = (np.concatenate([same, np.arange(n, n + 20), phrase]) for n in (100, 200))
+    assert passages.align(a, b, 20, 20, 50, 0.8) == (0, 55, 0, 55, 1.0)
+    assert passages.align(a[::-1], b[::-1], 40, 40, 50, 0.8) == (24, 79, 24, 79, 1.0)
+    a, b = (np.concatenate([same[:49], np.arange(n, n + 8), phrase]) for n in (100, 200))
+    assert passages.align(a, b, 20, 20, 50, 0.8) == (0, 61, 0, 61, 53 / 61)
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # Chat turns made up for the test.
     turns = [
