@@ -48,6 +48,19 @@ def test_planted_passages(spark):
     assert passages.repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_edited_passages_share_seeds():
+    rng, missed = np.random.default_rng(3), 0
+    for _ in range(400):
+        text = rng.integers(0, 2**63, 55).astype(np.uint64)
+        edited = text.copy()
+        edited[rng.choice(55, 8, replace=False)] = rng.integers(0, 2**63, 8)
+        first = np.array([0, 55])
+        (_, at, one), (_, _, other) = (passages.pick_seeds(first, words, passages.SEED_WORDS) for words in (text, edited))
+        common = at[np.isin(one, other)]
+        missed += not len(common) or common.max() - common.min() < 12
+    assert missed <= 12
+
+
 def test_common_phrases_nearby_do_not_dilute_a_passage():
     same, phrase = np.arange(55), np.arange(900, 904)
     a, b = (np.concatenate([same, np.arange(n, n + 20), phrase]) for n in (100, 200))
