@@ -1,5 +1,7 @@
 """The segmented running scan, sessions and trailing lists give the same rows however hot keys are split."""
 
+import sys
+
 import pandas as pd
 import pytest
 from hypothesis import given, settings
@@ -8,8 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import trailing, windows
-from tidemark.operators.scan import running
-from tidemark.testing import compare_frames
+from tidemark.operators.aggregates import money_parts, money_value
+from tidemark.operators.scan import find_cuts, running
+from tidemark.plans import game, orders, shop
+from tidemark.testing import compare_frames, duckdb_result
 
 
 def _frame(spark, rows):
@@ -94,14 +98,13 @@ def test_within_time_halo(spark, rows, seg):
 def test_hot_user_running_spend_split(spark, small):
     """A tiny segment size forces the hot-key path on real tables; the result is unchanged."""
     from tidemark.plans import common as C
-    from tidemark.operators.aggregates import exact_money
 
     ev = C.behavior(spark, small).where(F.col("money").isNotNull())
     order = [F.col(c).asc() for c in ("kafka_ts", "kafka_partition", "kafka_offset")]
     split = F.unix_micros("kafka_ts")
-    a = running(ev, ["user_id"], order, {"s": ("sum", exact_money(F.col("money")))}, split, rows_per_segment=3)
-    b = running(ev, ["user_id"], order, {"s": ("sum", exact_money(F.col("money")))}, split)
-    cols = ["kafka_partition", "kafka_offset", "s"]
+    a = running(ev, ["user_id"], order, {"s": ("money", money_parts(F.col("money")))}, split, rows_per_segment=3)
+    b = running(ev, ["user_id"], order, {"s": ("money", money_parts(F.col("money")))}, split)
+    cols = ["kafka_partition", "kafka_offset", money_value(F.col("s")).alias("s")]
     assert not compare_frames(a.select(cols).toPandas(), b.select(cols).toPandas())
 
 
@@ -112,3 +115,53 @@ def test_global_count_windows_split(spark, small, seg):
     a = game.global_count_window_sum(spark, small, rows_per_segment=seg).toPandas()
     b = game.global_count_window_sum(spark, small).toPandas()
     assert not compare_frames(a, b)
+
+
+def test_one_outlying_time_leaves_the_segments_even(spark):
+    rows = spark.range(6000).select((F.col("id") % 2).alias("k"), F.when(F.col("id") < 2, 10**15).otherwise(F.col("id")).alias("t"))
+    for keys in ([], ["k"]):
+        cuts = find_cuts(rows, keys, F.col("t"), rows_per_segment=100)
+        sizes = [r["count"] for r in cuts.attach(rows, F.col("t")).groupBy(*keys, "_seg").count().collect()]
+        assert len(sizes) >= 50 and max(sizes) <= 130
+
+
+def test_scans_share_the_search_for_hot_keys(spark, monkeypatch):
+    """NULL keys are split too, and a scan by a finer key can use the cuts of a coarser one."""
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("k"), (F.col("id") % 7).alias("j"), F.col("id").alias("t"))
+    cuts = find_cuts(rows, ["k"], F.col("t"), rows_per_segment=90)
+    monkeypatch.setattr("tidemark.operators.scan.find_cuts", None)
+    one, order = ("sum", F.lit(1).cast("long")), [F.col("t").asc()]
+    r = running(rows, ["k", "j"], order, {"fine": one}, F.col("t"), cuts=cuts)
+    r = running(r, ["k"], order, {"coarse": one}, F.col("t"), cuts=cuts)
+    r = running(r, ["k"], [F.col("t").desc()], {"left": one}, F.col("t"), exclusive=True, backwards=True, cuts=cuts).toPandas()
+    want = r.sort_values("t")
+    for name, by in (("fine", ["k", "j"]), ("coarse", ["k"])):
+        assert (want.groupby(by, dropna=False).cumcount() + 1 == want[name]).all()
+    assert (want.left.fillna(0) + want.coarse == want.groupby("k", dropna=False).t.transform("size")).all()
+    assert r._seg.nunique() > 9
+
+
+def test_running_money_takes_amounts_of_any_size(spark):
+    amounts = [0.1, 0.2, 0.0000004, 1e40, -1e40, None, 5.5, 123456789.25, 1e-30, -0.1]
+    rows = spark.createDataFrame([(1, i, a) for i, a in enumerate(amounts)] + [(2, 0, 0.0000004), (3, 0, 1e40), (4, 0, None)], "k long, t long, money double")
+    for seg in (2, 100):
+        got = running(rows, ["k"], [F.col("t").asc()], {"s": ("money", money_parts(F.col("money")))}, F.col("t"), rows_per_segment=seg)
+        got = {(r.k, r.t): r.v for r in got.select("k", "t", money_value(F.col("s")).alias("v")).collect()}
+        assert [got[1, i] for i in range(5)] == [0.1, 0.3, 0.3000004, 1e40, 0.3000004]
+        assert got[1, 6] == 5.8000004 and got[1, 9] == 123456794.9500004
+        assert (got[2, 0], got[3, 0], got[4, 0]) == (0.0000004, 1e40, None)
+
+
+@pytest.mark.parametrize("job", [
+    shop.user_spend_ttl, shop.product_running_reach, shop.user_last_actions, shop.user_recent_actions_ttl, shop.user_sessions, shop.event_watermark_column,
+    shop.events_with_product_names, orders.city_province_running, orders.city_province_ttl, orders.order_member_enrich, game.game_money_changelog,
+    game.late_window_drop, game.global_game_sessions,
+], ids=lambda job: job.__name__)
+def test_jobs_do_not_depend_on_where_keys_are_cut(spark, odd, job, monkeypatch):
+    monkeypatch.setattr(find_cuts, "__defaults__", (25,))
+    monkeypatch.setattr(running, "__kwdefaults__", running.__kwdefaults__ | {"rows_per_segment": 25})
+    monkeypatch.setattr(windows.sessions, "__defaults__", ((), 25))
+    monkeypatch.setattr(trailing.last_n, "__defaults__", (25,))
+    monkeypatch.setattr(trailing.within_time, "__defaults__", (25,))
+    sql = getattr(sys.modules[job.__module__], f"{job.__name__.upper()}_SQL")
+    assert not compare_frames(job(spark, odd).toPandas(), duckdb_result(sql, odd))

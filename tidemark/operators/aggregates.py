@@ -11,10 +11,30 @@ from pyspark.sql import functions as F
 # Money is summed as a decimal so that totals, and rankings by total, do not
 # depend on the order Spark happens to add partial sums in.
 MONEY_DECIMAL = "decimal(38,6)"
+# Ordinary amounts in running sums: below this, with at most 18 decimals. 10**12 of them fit the decimal.
+FINE_DECIMAL, ORDINARY = "decimal(38,18)", 1e8
 
 
-def exact_money(col: Column) -> Column:
-    return col.cast(MONEY_DECIMAL)
+def money_parts(col: Column) -> Column:
+    """A money column as a struct: ``exact``, a decimal, for ordinary amounts and ``rest``, a double, for all others.
+
+    Sums of the two parts take amounts of any size, and the exact part does not depend on the
+    order of rows.  ``money_value`` puts them together.
+    """
+    exact = F.when(F.abs(col) < ORDINARY, col.cast(FINE_DECIMAL))
+    fits = F.coalesce(exact.cast("double") == col, F.lit(False))
+    return F.struct(F.when(fits, exact).alias("exact"), F.when(~fits, col).alias("rest"))
+
+
+def negative_money(parts: Column) -> Column:
+    """The parts of the opposite amount."""
+    return F.struct((-parts["exact"]).cast(FINE_DECIMAL).alias("exact"), (-parts["rest"]).alias("rest"))
+
+
+def money_value(parts: Column) -> Column:
+    """The double nearest to a sum of ``money_parts``; NULL if nothing was summed."""
+    exact = parts["exact"].cast("double")
+    return F.when(exact.isNull(), parts["rest"]).when(parts["rest"].isNull(), exact).otherwise(exact + parts["rest"])
 
 
 def exact_money_sum(col: Column) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import DEFAULT_ROWS_PER_SEGMENT, _segment_keyed, running
+from tidemark.operators.scan import DEFAULT_ROWS_PER_SEGMENT, find_cuts, running
 
 
 def last_n(
@@ -31,16 +31,15 @@ def last_n(
     """Add ``name``: the key's last ``n`` values up to and including this row, oldest first."""
     keys = list(keys)
     cols = df.columns
-    probe, hot = _segment_keyed(df.withColumn("_split", split.cast("double")), keys, rows_per_segment)
-    if not hot:
+    cuts = find_cuts(df, keys, split, rows_per_segment)
+    if not cuts.any:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-(n - 1), Window.currentRow)
         return df.withColumn(name, F.collect_list(value).over(w))
-    tagged = probe.withColumn("_tr_hot", F.col("_hot")).drop("_split", "_seg", "_hot", "_lo", "_width")
-    ranked = running(tagged, keys, order, {"_tr_rank": ("sum", F.lit(1).cast("long"))}, split, rows_per_segment=rows_per_segment)
+    ranked = running(df, keys, order, {"_tr_rank": ("sum", F.lit(1).cast("long"))}, split, cuts=cuts)
     r0 = F.col("_tr_rank") - 1
-    own = F.when(F.col("_tr_hot"), F.floor(r0 / F.lit(rows_per_segment))).otherwise(F.lit(0)).cast("long")
+    own = F.when(F.col("_hot"), F.floor(r0 / F.lit(rows_per_segment))).otherwise(F.lit(0)).cast("long")
     # The last n-1 rows of a hot segment are also needed at the start of the next one.
-    tail = F.col("_tr_hot") & (F.pmod(r0, F.lit(rows_per_segment)) >= F.lit(rows_per_segment - (n - 1)))
+    tail = F.col("_hot") & (F.pmod(r0, F.lit(rows_per_segment)) >= F.lit(rows_per_segment - (n - 1)))
     targets = F.when(tail, F.array(own, own + 1)).otherwise(F.array(own))
     spread = ranked.withColumn("_tr_own", own).withColumn("_tr_seg", F.explode(targets))
     w = Window.partitionBy(*keys, "_tr_seg").orderBy(*order).rowsBetween(-(n - 1), Window.currentRow)
@@ -66,7 +65,7 @@ def within_time(
     keys = list(keys)
     cols = df.columns
     base = df.withColumn("_tw_t", split_us.cast("long")).withColumn("_tw_pos", F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)]))
-    probe, hot = _segment_keyed(base.withColumn("_split", F.col("_tw_t").cast("double")), keys, rows_per_segment)
+    cuts = find_cuts(base, keys, F.col("_tw_t"), rows_per_segment)
     entry = F.struct(F.col("_tw_pos").alias("p"), value.alias("v"))
 
     def frame(frame_df: DataFrame, part: list[str]) -> DataFrame:
@@ -76,14 +75,10 @@ def within_time(
         kept = F.filter(F.col("_tw_l"), lambda e: e["p"] <= mine)
         return listed.withColumn(name, F.transform(F.array_sort(kept), lambda e: e["v"]))
 
-    if not hot:
+    if not cuts.any:
         return frame(base, keys).select(*cols, name)
-    def seg_of(t: Column) -> Column:
-        return F.floor((t - F.col("_lo")) / F.col("_width")).cast("long")
-
-    own = F.when(F.col("_hot"), seg_of(F.col("_tw_t").cast("double"))).otherwise(F.lit(0).cast("long"))
-    last = F.when(F.col("_hot"), seg_of((F.col("_tw_t") + F.lit(span_us - 1)).cast("double"))).otherwise(F.lit(0).cast("long"))
-    spread = probe.withColumn("_tw_own", own).withColumn("_tw_seg", F.explode(F.sequence(own, last)))
+    own, last = cuts.segment(F.col("_tw_t")), cuts.segment(F.col("_tw_t") + F.lit(span_us - 1))
+    spread = cuts.bounded(base).withColumn("_tw_own", own).withColumn("_tw_seg", F.explode(F.sequence(own, last)))
     out = frame(spread, keys + ["_tw_seg"])
     return out.where(F.col("_tw_seg") == F.col("_tw_own")).select(*cols, name)
 

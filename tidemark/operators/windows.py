@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import running
+from tidemark.operators.scan import DEFAULT_ROWS_PER_SEGMENT, Cuts, find_cuts, running
 
 
 def with_window(df: DataFrame, ts: str, size: str, slide: str | None = None, prefix: str = "window") -> DataFrame:
@@ -88,6 +88,18 @@ def cumulate(
     )
 
 
+def session_starts(df: DataFrame, keys: Sequence[str], order: Sequence[Column], split: Column, gap_us: int, cuts: Cuts, name: str) -> DataFrame:
+    """Add ``name``: the time ``split`` (microseconds) at which the row's session began.
+
+    A row opens a session when it follows the key's previous row by more than ``gap_us``.
+    Two running scans over the segments of ``cuts`` find each row's previous time and
+    its session's start, so a long session of a hot key is spread over many tasks.
+    """
+    r = running(df, keys, order, {"_prev_us": ("max", split)}, split, exclusive=True, cuts=cuts)
+    opens = F.when(F.col("_prev_us").isNull() | (split - F.col("_prev_us") > F.lit(gap_us)), split)
+    return running(r, keys, order, {name: ("max", opens)}, split, cuts=cuts).drop("_prev_us")
+
+
 def sessions(
     df: DataFrame,
     keys: Sequence[str],
@@ -95,26 +107,18 @@ def sessions(
     gap_us: int,
     aggs: Sequence[Column],
     tiebreak: Sequence[str] = (),
-    rows_per_segment: int | None = None,
+    rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
 ) -> DataFrame:
     """Gap-based sessions per key (or over everything when ``keys`` is empty).
 
     A row opens a session when it follows the key's previous row (in ``ts``
     order) by more than ``gap_us``; a gap of exactly ``gap_us`` stays in the
     session.  Output: keys, ``session_start`` (first ts), ``session_end``
-    (last ts plus the gap) and ``aggs``.  Two running scans find each row's
-    previous time and its session's start, so a long session of a hot key is
-    spread over many tasks before the final aggregate.
+    (last ts plus the gap) and ``aggs``.
     """
-    kw = {} if rows_per_segment is None else {"rows_per_segment": rows_per_segment}
     order = [F.col(ts).asc()] + [F.col(c).asc() for c in tiebreak]
     split = F.unix_micros(F.col(ts))
-    with_prev = running(df, keys, order, {"_prev_us": ("max", split)}, split, exclusive=True, **kw)
-    starts = with_prev.withColumn(
-        "_start_us",
-        F.when(F.col("_prev_us").isNull() | (split - F.col("_prev_us") > F.lit(gap_us)), split),
-    )
-    with_start = running(starts, keys, order, {"_session_us": ("max", F.col("_start_us"))}, split, **kw)
+    with_start = session_starts(df, keys, order, split, gap_us, find_cuts(df, keys, split, rows_per_segment), "_session_us")
     out = with_start.groupBy(*keys, "_session_us").agg(F.max(split).alias("_last_us"), *aggs)
     return out.select(
         *keys,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import aggregates, eventtime, topn, windows
-from tidemark.operators.scan import running
+from tidemark.operators.scan import find_cuts, running
 from tidemark.plans import common as C
 from tidemark.sources.game_csv import with_game_fields
 from tidemark.sources.records import ARRIVAL_ORDER
@@ -279,15 +279,19 @@ SELECT game_id, zone_id, sum(money) AS total FROM game GROUP BY ALL"""
 def game_money_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Changelog of each game's running money: +I first, then -U/+U pairs."""
     g = C.game_topups(spark, base)
-    r = running(g, ["game_id"], _arrival(), {"n": ("sum", F.lit(1).cast("long")), "total": ("sum", aggregates.exact_money(F.col("money")))}, _arrival_us())
-    prev = F.col("total") - aggregates.exact_money(F.col("money"))
+    cuts = find_cuts(g, ["game_id"], _arrival_us())
+    money = ("money", aggregates.money_parts(F.col("money")))
+    r = running(g, ["game_id"], _arrival(), {"n": ("sum", F.lit(1).cast("long")), "_total": money}, _arrival_us(), cuts=cuts)
+    r = running(r, ["game_id"], _arrival(), {"_before": money}, _arrival_us(), exclusive=True, cuts=cuts)
+    r = r.withColumn("total", aggregates.money_value(F.col("_total")))
+    prev = aggregates.money_value(F.col("_before"))
     rows = F.when(
         F.col("n") == 1, F.array(F.struct(F.lit("+I").alias("op"), F.col("total").alias("t")))
     ).otherwise(
         F.array(F.struct(F.lit("-U").alias("op"), prev.alias("t")), F.struct(F.lit("+U").alias("op"), F.col("total").alias("t")))
     )
     return r.select("game_id", "n", F.explode(rows).alias("c")).select(
-        "game_id", "n", F.col("c.op").alias("op"), F.col("c.t").cast("double").alias("total")
+        "game_id", "n", F.col("c.op").alias("op"), F.col("c.t").alias("total")
     )
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import aggregates, joins
-from tidemark.operators.scan import checked_broadcast, running
+from tidemark.operators import aggregates, joins, windows
+from tidemark.operators.scan import checked_broadcast, find_cuts, running
 from tidemark.plans import common as C
 from tidemark.sources.game_csv import with_game_fields
 from tidemark.sources.order_json import parse_orders
@@ -107,12 +107,14 @@ def _located_orders(spark: SparkSession, base: str) -> DataFrame:
 
 def city_province_running(spark: SparkSession, base: str) -> DataFrame:
     """After every order, the running revenue of its city and of its province."""
-    o = _located_orders(spark, base).withColumn("_m", aggregates.exact_money(F.col("money")))
-    r = running(o, ["province", "city"], _arrival(), {"_c": ("sum", F.col("_m"))}, _arrival_us())
-    r = running(r, ["province"], _arrival(), {"_p": ("sum", F.col("_m"))}, _arrival_us())
+    o = _located_orders(spark, base)
+    cuts = find_cuts(o, ["province"], _arrival_us())
+    money = ("money", aggregates.money_parts(F.col("money")))
+    r = running(o, ["province", "city"], _arrival(), {"_c": money}, _arrival_us(), cuts=cuts)
+    r = running(r, ["province"], _arrival(), {"_p": money}, _arrival_us(), cuts=cuts)
     return r.select(
         "kafka_partition", "kafka_offset", "oid", "province", "city",
-        F.col("_c").cast("double").alias("city_total"), F.col("_p").cast("double").alias("province_total"),
+        aggregates.money_value(F.col("_c")).alias("city_total"), aggregates.money_value(F.col("_p")).alias("province_total"),
     )
 
 
@@ -129,40 +131,27 @@ def city_province_ttl(spark: SparkSession, base: str, ttl_us: int = 30 * C.MINUT
     """Two-level running revenue where each city entry expires 30 minutes after its last write.
 
     City entries restart after a gap of at least the TTL.  The province total
-    is a running sum of order amounts plus one negative delta at every
+    is a running sum of order amounts plus one negative amount at every
     entry's expiry time (its last write plus the TTL), so expired cities
     leave the province total without any per-province state of all cities.
     """
-    t = _arrival_us()
-    o = _located_orders(spark, base).withColumn("_m", aggregates.exact_money(F.col("money")))
-    city = ["province", "city"]
-    a = running(o, city, _arrival(), {"_prev": ("max", t), "_cum_x": ("sum", F.col("_m"))}, t, exclusive=True)
-    a = a.withColumn("_cum", F.coalesce(F.col("_cum_x"), F.lit(0)) + F.col("_m"))
-    restart = F.col("_prev").isNull() | (t - F.col("_prev") >= F.lit(ttl_us))
-    a = a.withColumn(
-        "_base",
-        F.when(restart, F.struct(t.alias("t"), F.col("kafka_partition").alias("p"), F.col("kafka_offset").alias("o"),
-                                 (F.col("_cum") - F.col("_m")).alias("b"))),
-    )
-    b = running(a, city, _arrival(), {"_last": ("max", F.col("_base"))}, t)
-    b = b.withColumn("_city_total", F.col("_cum") - F.col("_last.b"))
-    # Time of the city's next order, scanning in reverse arrival order.
-    rev = [F.col(c).desc() for c in ARRIVAL_ORDER]
-    c = running(b, city, rev, {"_next": ("min", t)}, -t, exclusive=True)
-    c = c.withColumn("_t", t).cache()
-    ends = F.col("_next").isNull() | (F.col("_next") - F.col("_t") >= F.lit(ttl_us))
-    expiries = c.where(ends).select(
-        "province", (F.col("_t") + F.lit(ttl_us)).alias("_t"), F.lit(0).alias("_kind"), "kafka_partition", "kafka_offset",
-        (-F.col("_city_total")).alias("_delta"),
-    )
-    orders_d = c.select("province", "_t", F.lit(1).alias("_kind"), "kafka_partition", "kafka_offset", F.col("_m").alias("_delta"))
-    events = orders_d.unionByName(expiries)
-    order = [F.col("_t").asc(), F.col("_kind").asc(), F.col("kafka_partition").asc(), F.col("kafka_offset").asc()]
-    d = running(events, ["province"], order, {"_prov": ("sum", F.col("_delta"))}, F.col("_t"))
-    prov = d.where(F.col("_kind") == 1).select("kafka_partition", "kafka_offset", "_prov")
-    return c.join(prov, ["kafka_partition", "kafka_offset"]).select(
+    t, city = _arrival_us(), ["province", "city"]
+    o = _located_orders(spark, base).withColumn("_m", aggregates.money_parts(F.col("money")))
+    cuts = find_cuts(o, ["province"], t)
+    a = windows.session_starts(o, city, _arrival(), t, ttl_us - 1, cuts, "_since")
+    a = running(a, [*city, "_since"], _arrival(), {"_entry": ("money", F.col("_m"))}, t, cuts=cuts)
+    later = [F.col(c).desc() for c in ARRIVAL_ORDER]
+    a = running(a, city, later, {"_next": ("min", t)}, t, exclusive=True, backwards=True, cuts=cuts)
+    # Each order counts at its arrival; the last one of an entry also takes the entry out when it expires.
+    last = F.col("_next").isNull() | (F.col("_next") - t >= F.lit(ttl_us))
+    arrival = F.struct(t.alias("t"), F.lit(1).alias("kind"), F.col("_m").alias("m"))
+    expiry = F.struct((t + F.lit(ttl_us)).alias("t"), F.lit(0).alias("kind"), aggregates.negative_money(F.col("_entry")).alias("m"))
+    events = a.drop("_seg", "_hot").withColumn("_e", F.explode(F.when(last, F.array(arrival, expiry)).otherwise(F.array(arrival))))
+    order = [F.col(c).asc() for c in ("_e.t", "_e.kind", "kafka_partition", "kafka_offset")]
+    d = running(events, ["province"], order, {"_all": ("money", F.col("_e.m"))}, F.col("_e.t"), cuts=cuts)
+    return d.where(F.col("_e.kind") == 1).select(
         "kafka_partition", "kafka_offset", "oid", "province", "city",
-        F.col("_city_total").cast("double").alias("city_total"), F.col("_prov").cast("double").alias("province_total"),
+        aggregates.money_value(F.col("_entry")).alias("city_total"), aggregates.money_value(F.col("_all")).alias("province_total"),
     )
 
 

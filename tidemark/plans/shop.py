@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.network import ipv4_to_number
 from tidemark.functions.text import canonical_event_type, is_event_type
 from tidemark.operators import aggregates, eventtime, joins, layout, topn, trailing, windows
-from tidemark.operators.scan import checked_broadcast, running
+from tidemark.operators.scan import checked_broadcast, find_cuts, running
 from tidemark.plans import common as C
 from tidemark.sources.ip_ranges import parse_ranges
 from tidemark.sources.records import ARRIVAL_ORDER, distinct_records
@@ -379,8 +379,8 @@ FROM f WHERE fill = 5"""
 def user_running_spend(spark: SparkSession, base: str) -> DataFrame:
     """After every record, the user's money total so far in arrival order."""
     ev = C.behavior(spark, base, F.col("money").isNotNull())
-    r = running(ev, ["user_id"], _arrival(), {"_t": ("sum", aggregates.exact_money(F.col("money")))}, _arrival_us())
-    return r.select("kafka_partition", "kafka_offset", "user_id", "money", F.col("_t").cast("double").alias("running_total"))
+    r = running(ev, ["user_id"], _arrival(), {"_t": ("money", aggregates.money_parts(F.col("money")))}, _arrival_us())
+    return r.select("kafka_partition", "kafka_offset", "user_id", "money", aggregates.money_value(F.col("_t")).alias("running_total"))
 
 
 USER_RUNNING_SPEND_SQL = C.with_sql(C.BEHAVIOR_SQL) + """
@@ -413,9 +413,10 @@ def product_running_reach(spark: SparkSession, base: str) -> DataFrame:
     """After every record, distinct users and events so far for its product and event type."""
     ev = _typed(spark, base, F.col("etype").isNotNull()).withColumn("event_type", F.col("etype"))
     group = ["product_id", "event_type"]
-    seen = running(ev, group + ["user_id"], _arrival(), {"_k": ("sum", F.lit(1).cast("long"))}, _arrival_us())
+    cuts = find_cuts(ev, group, _arrival_us())
+    seen = running(ev, group + ["user_id"], _arrival(), {"_k": ("sum", F.lit(1).cast("long"))}, _arrival_us(), cuts=cuts)
     first = (F.col("_k") == 1).cast("long")
-    r = running(seen, group, _arrival(), {"users_so_far": ("sum", first), "events_so_far": ("sum", F.lit(1).cast("long"))}, _arrival_us())
+    r = running(seen, group, _arrival(), {"users_so_far": ("sum", first), "events_so_far": ("sum", F.lit(1).cast("long"))}, _arrival_us(), cuts=cuts)
     return r.select("kafka_partition", "kafka_offset", "product_id", "event_type", "users_so_far", "events_so_far")
 
 
@@ -462,19 +463,13 @@ def user_spend_ttl(spark: SparkSession, base: str, ttl_us: int = 30 * C.MINUTE_U
     """Running money per user whose state expires 30 minutes of arrival time after its last write.
 
     A record at least ``ttl_us`` after the user's previous record restarts the
-    sum.  Computed as the running total minus the running total just before
-    the latest restart, both exact decimals.
+    sum, so it runs over the records since the latest restart.
     """
-    ev = C.behavior(spark, base, F.col("money").isNotNull()).withColumn("_m", aggregates.exact_money(F.col("money")))
-    a = running(ev, ["user_id"], _arrival(), {"_prev": ("max", _arrival_us())}, _arrival_us(), exclusive=True)
-    a = running(a, ["user_id"], _arrival(), {"_cum": ("sum", F.col("_m"))}, _arrival_us())
-    restart = F.col("_prev").isNull() | (_arrival_us() - F.col("_prev") >= F.lit(ttl_us))
-    marked = a.withColumn(
-        "_base", F.when(restart, F.struct(_arrival_us().alias("t"), F.col("kafka_partition").alias("p"),
-                                          F.col("kafka_offset").alias("o"), (F.col("_cum") - F.col("_m")).alias("b")))
-    )
-    b = running(marked, ["user_id"], _arrival(), {"_last": ("max", F.col("_base"))}, _arrival_us())
-    return b.select("kafka_partition", "kafka_offset", "user_id", (F.col("_cum") - F.col("_last.b")).cast("double").alias("running"))
+    ev = C.behavior(spark, base, F.col("money").isNotNull())
+    cuts = find_cuts(ev, ["user_id"], _arrival_us())
+    r = windows.session_starts(ev, ["user_id"], _arrival(), _arrival_us(), ttl_us - 1, cuts, "_since")
+    r = running(r, ["user_id", "_since"], _arrival(), {"_t": ("money", aggregates.money_parts(F.col("money")))}, _arrival_us(), cuts=cuts)
+    return r.select("kafka_partition", "kafka_offset", "user_id", aggregates.money_value(F.col("_t")).alias("running"))
 
 
 USER_SPEND_TTL_SQL = C.with_sql(C.BEHAVIOR_SQL) + """,
