@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import event_time
 from tidemark.operators.aggregates import exact_money_sum
 from tidemark.operators.udfs import register_concat_null
 from tidemark.sources.game_csv import parse_game_records, with_game_fields
@@ -11,7 +12,7 @@ from tidemark.streaming.operators import GlobalCountWindows, drop_copies, run_av
 
 
 def test_game_payloads(spark):
-    rows = {"1,g,z,5d": "bad_money", "1,g,z,NaN": "bad_money", "1,g,z,1e40": None, "1, ,z,2": "empty_id", "1,g,z": "field_count", "x,g,z,1": "bad_ts", " 1 ,g,z, .5 ": None}
+    rows = {"1,g,z,5d": "bad_money", "1,g,z,NaN": "bad_money", "1,g,z,1e40": None, "1,g,z,1e400": "bad_money", "9223372036854775807,g,z,5": "bad_ts", "-99999999999999999999,g,z,5": "bad_ts", "1, ,z,2": "empty_id", "1,g,z": "field_count", "x,g,z,1": "bad_ts", " 1 ,g,z, .5 ": None}
     frame = spark.createDataFrame([(p,) for p in rows], "payload string")
     assert {r.payload: r.reason for r in with_game_fields(frame).collect()} == rows
     assert {r.payload for r in parse_game_records(frame).collect()} == {p for p, reason in rows.items() if reason in (None, "empty_id")}
@@ -25,6 +26,7 @@ def test_order_payloads(spark):
         None, "", "7", "[]", '{"oid":"o1"} x', '{"oid":"o1"}{"oid":"o2"}', '{"oid":"o1"},{"oid":"o2"}', '{"oid":1,"a":{"oid":"o1"}}', '{"oid":null}', '{"money":1}', '{"oid":"o1"',
         '{"oid":"o1"},"mark":1} x',
     ]
+    kept |= {'{"oid":"late","ts":9223372036854775807,"money":1e400}': None, '{"oid":"early","ts":"-9223372036854775808","money":"1e400"}': None}
     frame = spark.createDataFrame([(p,) for p in [*kept, *dropped]], "payload string")
     assert {r.payload: r.money for r in parse_orders(frame).collect()} == kept
 
@@ -34,6 +36,17 @@ def test_repeated_ranges_count_once(spark):
     assert parse_ranges(spark.createDataFrame([(line,), (line,), ("#",)], "line string")).count() == 1
 
 
+def test_range_bounds_beyond_addresses_are_dropped(spark):
+    bounds = [("1", "99999999999999999999"), ("99999999999999999999", "2"), ("5", "4294967296"), ("9", "8"), ("7", "7"), ("0", "4294967295")]
+    frame = spark.createDataFrame([(f"a|b|{lo}|{hi}|x|y|P|C|d",) for lo, hi in bounds], "line string")
+    assert {(r.start_num, r.end_num) for r in parse_ranges(frame).collect()} == {(7, 7), (0, 4294967295)}
+
+
+def test_times_no_timestamp_can_hold_are_null(spark):
+    frame = spark.createDataFrame([(1717200000000,), (2**63 - 1,), (-(2**63),), (None,), (253402300800000,)], "ms long")
+    assert [r[0] is None for r in frame.select(event_time("ms")).collect()] == [False, True, True, True, True]
+
+
 def test_text_function_takes_any_number_of_arguments(spark):
     register_concat_null(spark, "joined_text")
     row = spark.sql("SELECT joined_text('a') a, joined_text('a', NULL) b, joined_text('a', 'b', 'c', 'd') c").first()

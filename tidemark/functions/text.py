@@ -54,5 +54,6 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def to_number(text: Column) -> Column:
-    """Text as a double, NULL unless it is a decimal number."""
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    """Text as a double, NULL unless it is a decimal number that a double can hold."""
+    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)

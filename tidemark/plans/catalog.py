@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import event_time
 from tidemark.operators.aggregates import MergeableAggregate
 from tidemark.plans import common as C
 
@@ -38,7 +39,7 @@ def live_rows(last: DataFrame) -> DataFrame:
     a = F.col("after")
     return last.where(F.col("op") != "d").select(
         "id", a["name"].alias("name"), a["category_id"].alias("category_id"), a["brand"].alias("brand"),
-        a["price"].alias("price"), F.timestamp_millis(a["updated_at"]).alias("updated_at"),
+        a["price"].alias("price"), event_time(a["updated_at"]).alias("updated_at"),
     )
 
 

@@ -112,10 +112,10 @@ game_checked AS (
   SELECT kafka_partition, kafka_offset, kafka_ts,
          CASE WHEN payload IS NULL THEN 'null'
               WHEN len(f) <> 4 THEN 'field_count'
-              WHEN NOT regexp_full_match(f1, '-?[0-9]+') OR TRY_CAST(f1 AS BIGINT) IS NULL THEN 'bad_ts'
+              WHEN NOT regexp_full_match(f1, '-?[0-9]+') OR coalesce(TRY_CAST(f1 AS BIGINT) NOT BETWEEN -62135596800000 AND 253402300799999, true) THEN 'bad_ts'
               WHEN f2 = '' OR f3 = '' THEN 'empty_id'
               WHEN NOT regexp_full_match(f4, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'bad_money' END AS reason,
-         payload IS NOT NULL AND len(f) = 4 AND regexp_full_match(f1, '-?[0-9]+') AND TRY_CAST(f1 AS BIGINT) IS NOT NULL
+         payload IS NOT NULL AND len(f) = 4 AND regexp_full_match(f1, '-?[0-9]+') AND TRY_CAST(f1 AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
            AND regexp_full_match(f4, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS decoded,
          TRY_CAST(f1 AS BIGINT) AS ts_ms0, f2 AS game_id0, f3 AS zone_id0, TRY_CAST(f4 AS DOUBLE) AS money0
   FROM game_fields

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import event_time
 from tidemark.operators import aggregates, joins, windows
 from tidemark.operators.scan import checked_broadcast, find_cuts, running
 from tidemark.plans import common as C
@@ -212,7 +213,7 @@ GROUP BY o.kafka_partition, o.kafka_offset, o.oid, o.money"""
 
 
 def _window_sides(spark: SparkSession, base: str, need_money: bool):
-    o = _timed_orders(spark, base, need_money).select("oid", "money", F.timestamp_millis("ts_ms").alias("_o_ts"))
+    o = _timed_orders(spark, base, need_money).select("oid", "money", event_time("ts_ms").alias("_o_ts"))
     p = C.payments(spark, base).select("payment_id", F.col("order_id").alias("_p_oid"), "pay_time", "amount", "status")
     return o, p
 

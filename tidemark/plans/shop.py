@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.network import ipv4_to_number
 from tidemark.functions.text import canonical_event_type, is_event_type
+from tidemark.functions.time import event_time, fits_timestamp
 from tidemark.operators import aggregates, eventtime, joins, layout, topn, trailing, windows
 from tidemark.operators.scan import checked_broadcast, find_cuts, running
 from tidemark.plans import common as C
@@ -33,8 +34,8 @@ def _typed(spark: SparkSession, base: str, keep: Column | None = None) -> DataFr
 
 def hot_items_topn(spark: SparkSession, base: str) -> DataFrame:
     """Top 3 products by event count per category, event type and 1-hour window sliding by 10 minutes."""
-    ev = _typed(spark, base, F.col("etype").isNotNull() & F.col("ts_ms").isNotNull() & F.col("category_id").isNotNull())
-    ev = ev.select("category_id", F.col("etype").alias("event_type"), "product_id", F.timestamp_millis("ts_ms").alias("ts"))
+    ev = _typed(spark, base, F.col("etype").isNotNull() & fits_timestamp(F.col("ts_ms")) & F.col("category_id").isNotNull())
+    ev = ev.select("category_id", F.col("etype").alias("event_type"), "product_id", event_time("ts_ms").alias("ts"))
     counts = windows.sliding_sums(
         ev, ["category_id", "event_type", "product_id"], "ts", C.HOUR_US, 10 * C.MINUTE_US, {"cnt": F.count(F.lit(1))}
     )
@@ -58,8 +59,8 @@ WHERE rnk <= 3"""
 
 def hot_items_periodic(spark: SparkSession, base: str) -> DataFrame:
     """Top 3 products per category and event type in each 1-hour event-time period."""
-    ev = _typed(spark, base, F.col("etype").isNotNull() & F.col("ts_ms").isNotNull() & F.col("category_id").isNotNull())
-    ev = ev.select("category_id", F.col("etype").alias("event_type"), "product_id", F.timestamp_millis("ts_ms").alias("ts"))
+    ev = _typed(spark, base, F.col("etype").isNotNull() & fits_timestamp(F.col("ts_ms")) & F.col("category_id").isNotNull())
+    ev = ev.select("category_id", F.col("etype").alias("event_type"), "product_id", event_time("ts_ms").alias("ts"))
     counts = windows.window_aggregate(ev, ["category_id", "event_type", "product_id"], "ts", "1 hour", [F.count(F.lit(1)).alias("cnt")])
     ranked = topn.top_n(counts, ["window_start", "category_id", "event_type"], [F.col("cnt").desc(), F.col("product_id").asc()], 3)
     return ranked.select(
@@ -80,9 +81,9 @@ WHERE rnk <= 3"""
 
 def province_daily_top_products(spark: SparkSession, base: str) -> DataFrame:
     """Top 3 products per client province and UTC day by pay events, locating clients by address range."""
-    ev = _typed(spark, base, (F.col("etype") == "pay") & F.col("ts_ms").isNotNull())
+    ev = _typed(spark, base, (F.col("etype") == "pay") & fits_timestamp(F.col("ts_ms")))
     located = _locate(spark, base, ev).where(F.col("province").isNotNull())
-    counts = located.groupBy("province", F.to_date(F.timestamp_millis("ts_ms")).alias("day"), "product_id").agg(
+    counts = located.groupBy("province", F.to_date(event_time("ts_ms")).alias("day"), "product_id").agg(
         F.count(F.lit(1)).alias("cnt")
     )
     ranked = topn.top_n(counts, ["province", "day"], [F.col("cnt").desc(), F.col("product_id").asc()], 3)
@@ -125,8 +126,8 @@ def product_daily_reach_approx(spark: SparkSession, base: str, rsd: float = 0.01
     The sketch has a fixed size per group, so memory does not grow with the
     number of users; at ``rsd=0.01`` the relative standard error is 1%.
     """
-    ev = C.behavior(spark, base, F.col("ts_ms").isNotNull())
-    return ev.groupBy("product_id", F.to_date(F.timestamp_millis("ts_ms")).alias("day")).agg(*daily_reach_aggs(rsd))
+    ev = C.behavior(spark, base, fits_timestamp(F.col("ts_ms")))
+    return ev.groupBy("product_id", F.to_date(event_time("ts_ms")).alias("day")).agg(*daily_reach_aggs(rsd))
 
 
 def daily_reach_aggs(rsd: float = 0.01) -> list:
@@ -172,8 +173,8 @@ GROUP BY CUBE (c, b)"""
 def category_hourly_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Hourly pay revenue per category with the category's name from the dimension table."""
     ev = _typed(spark, base, 
-        (F.col("etype") == "pay") & F.col("ts_ms").isNotNull() & F.col("category_id").isNotNull() & F.col("money").isNotNull()
-    ).withColumn("ts", F.timestamp_millis("ts_ms"))
+        (F.col("etype") == "pay") & fits_timestamp(F.col("ts_ms")) & F.col("category_id").isNotNull() & F.col("money").isNotNull()
+    ).withColumn("ts", event_time("ts_ms"))
     hourly = windows.window_aggregate(
         ev, ["category_id"], "ts", "1 hour", [F.sum("money").alias("revenue"), F.count(F.lit(1)).alias("payments")]
     )
@@ -248,8 +249,8 @@ SELECT user_id, sum(money) AS total, count(*) AS events FROM behavior WHERE mone
 
 def user_periodic_flush(spark: SparkSession, base: str) -> DataFrame:
     """Money per user in each 30-minute event-time period, each row counted in its own period."""
-    ev = C.behavior(spark, base, F.col("ts_ms").isNotNull() & F.col("money").isNotNull())
-    ev = ev.withColumn("ts", F.timestamp_millis("ts_ms"))
+    ev = C.behavior(spark, base, fits_timestamp(F.col("ts_ms")) & F.col("money").isNotNull())
+    ev = ev.withColumn("ts", event_time("ts_ms"))
     out = windows.window_aggregate(ev, ["user_id"], "ts", "30 minutes", [F.sum("money").alias("money"), F.count(F.lit(1)).alias("events")])
     return out.select("user_id", F.col("window_start").alias("period_start"), F.col("window_end").alias("period_end"), "money", "events")
 
@@ -292,7 +293,7 @@ FROM behavior WHERE etype IS NOT NULL GROUP BY ALL"""
 
 def user_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per user, event-time sessions closed by more than 30 minutes of inactivity."""
-    ev = C.behavior(spark, base, F.col("ts_ms").isNotNull()).withColumn("ts", F.timestamp_millis("ts_ms"))
+    ev = C.behavior(spark, base, fits_timestamp(F.col("ts_ms"))).withColumn("ts", event_time("ts_ms"))
     s = windows.sessions(
         ev, ["user_id"], "ts", 30 * C.MINUTE_US,
         [F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("money"), F.lit(0.0)).alias("money")],
@@ -487,7 +488,7 @@ FROM g"""
 
 def event_watermark_column(spark: SparkSession, base: str, delay_us: int = 2 * C.MINUTE_US) -> DataFrame:
     """Beside each record: event time, arrival time, the watermark when it arrived, and whether it is late."""
-    ev = C.behavior(spark, base).withColumn("event_ts", F.timestamp_millis("ts_ms"))
+    ev = C.behavior(spark, base).withColumn("event_ts", event_time("ts_ms"))
     w = eventtime.watermark_column(ev, "event_ts", delay_us)
     return w.select(
         "kafka_partition", "kafka_offset", "event_ts", F.col("kafka_ts").alias("arrival_ts"), "watermark",
@@ -506,7 +507,7 @@ FROM behavior"""
 
 def partition_watermark_lag(spark: SparkSession, base: str, delay_us: int = 2 * C.MINUTE_US) -> DataFrame:
     """Per input partition, its watermark, its lag behind the most advanced one, and the slowest partition."""
-    ev = C.read_table(spark, base, "behavior_events").withColumn("event_ts", F.timestamp_millis("ts_ms"))
+    ev = C.read_table(spark, base, "behavior_events").withColumn("event_ts", event_time("ts_ms"))
     return eventtime.partition_watermarks(ev, "kafka_partition", "event_ts", delay_us)
 
 
@@ -605,7 +606,7 @@ WHERE v.etype = 'view' AND p.etype = 'pay'"""
 
 def view_pay_interval_join(spark: SparkSession, base: str, span_us: int = 10 * C.MINUTE_US) -> DataFrame:
     """Pairs of a view and a pay of the same user and product with view - 10 min <= pay < view + 10 min."""
-    ev = C.behavior(spark, base, F.col("ts_ms").isNotNull())
+    ev = C.behavior(spark, base, fits_timestamp(F.col("ts_ms")))
     views = ev.where(is_event_type(F.col("event_type"), "view")).select(
         F.col("user_id").alias("v_user"), F.col("product_id").alias("v_product"),
         F.col("event_id").alias("view_event_id"), (F.col("ts_ms") * 1000).alias("v_us"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip, to_number
+from tidemark.functions.time import event_time, fits_timestamp
 
 # Reasons in the order they are checked.
 REASONS = ("null", "field_count", "bad_ts", "empty_id", "bad_money")
@@ -30,6 +31,7 @@ def with_game_fields(df: DataFrame, payload: str = "payload", need_ids: bool = T
     """
     (f_ts, f_game, f_zone, f_money), n = _fields(F.col(payload))
     ts_ms = F.when(f_ts.rlike(_INTEGER), f_ts.try_cast("bigint"))
+    ts_ms = F.when(fits_timestamp(ts_ms), ts_ms)
     money = to_number(f_money)
     reason = (
         F.when(F.col(payload).isNull(), F.lit("null"))
@@ -43,7 +45,7 @@ def with_game_fields(df: DataFrame, payload: str = "payload", need_ids: bool = T
         df.withColumn("reason", reason)
         .withColumn("valid", valid)
         .withColumn("ts_ms", F.when(valid, ts_ms))
-        .withColumn("ts", F.when(valid, F.timestamp_millis(ts_ms)))
+        .withColumn("ts", F.when(valid, event_time(ts_ms)))
         .withColumn("game_id", F.when(valid, f_game))
         .withColumn("zone_id", F.when(valid, f_zone))
         .withColumn("money", F.when(valid, money))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import to_number
+from tidemark.functions.time import event_time, fits_timestamp
 
 _INTEGRAL = r"^-?[0-9]+$"
 
@@ -51,14 +52,14 @@ def parse_orders(df: DataFrame, payload: str = "payload", keep_malformed: bool =
         _integral(member("uid")).alias("uid"),
         _integral(member("cid")).alias("cid"),
         to_number(member("money")).alias("money"),
-        _integral(member("ts")).alias("ts_ms"),
+        F.when(fits_timestamp(_integral(member("ts"))), _integral(member("ts"))).alias("ts_ms"),
         to_number(member("longitude")).alias("longitude"),
         to_number(member("latitude")).alias("latitude"),
         member("addr.province").alias("province"),
         member("addr.city").alias("city"),
         F.coalesce(F.size(F.try_variant_get(o, "$.order.items", "array<variant>")), F.lit(0)).alias("n_items_raw"),
     ).drop("_order")
-    out = out.withColumn("ts", F.timestamp_millis(F.col("ts_ms"))).withColumn(
+    out = out.withColumn("ts", event_time(F.col("ts_ms"))).withColumn(
         "n_items", F.greatest(F.col("n_items_raw"), F.lit(0)).cast("int")
     ).drop("n_items_raw")
     if not keep_malformed:
