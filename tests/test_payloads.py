@@ -8,7 +8,8 @@ from tidemark.operators.udfs import register_concat_null
 from tidemark.sources.game_csv import parse_game_records, with_game_fields
 from tidemark.sources.ip_ranges import parse_ranges
 from tidemark.sources.order_json import parse_orders
-from tidemark.streaming.operators import GlobalCountWindows, drop_copies, run_available
+from tidemark.streaming.offsets import first_copies
+from tidemark.streaming.operators import GlobalCountWindows, run_available
 
 
 def test_game_payloads(spark):
@@ -60,7 +61,7 @@ def test_a_lagging_partition_and_late_rows_count(spark, tmp_path):
         frame = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, ts string").withColumn("ts", F.col("ts").cast("timestamp"))
         frame.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema("kafka_partition int, kafka_offset long, ts timestamp").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
-    run_available(drop_copies(stream, ["kafka_partition", "kafka_offset"]), str(tmp_path / "check"), path=str(tmp_path / "out"))
+    run_available(first_copies(stream), str(tmp_path / "check"), path=str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
 
 

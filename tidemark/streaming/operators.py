@@ -10,17 +10,8 @@ continue exactly where it stopped.
   older than the watermark are dropped, as late data is.
 * ``cumulating_totals``: cumulative sums at every step of a period, each
   row spread to the step ends it counts toward.
-* ``gap_sessions``: sessions per key on a forward-moving clock, the open
-  session in keyed state, emitted in update mode.
-* ``event_time_sessions``: event-time sessions that late rows may merge,
-  emitted as final sessions plus each key's current open list.
-* ``running_total_with_expiry``: a keyed running total whose state expires a
-  fixed time of the arrival clock after its last write, kept with
-  ``applyInPandasWithState`` and cleared by an event-time timeout.
-* ``trailing_values``: after every row, the key's last N values or its
-  values of a recent arrival-time span, kept as a list in keyed state.
 * ``keyed_fold`` and its uses ``running_sum``, ``running_max``,
-  ``running_two_level`` (also with expiring entries), ``count_windows`` and ``running_changelog``: per-key folds over rows in arrival order, with the
+  ``count_windows`` and ``running_changelog``: per-key folds over rows in arrival order, with the
   fold's state kept between triggers.
 * ``latest_as_of``: facts joined to the latest change of a dimension that
   arrived before them, the dimension value kept per key.
@@ -44,16 +35,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-
-def drop_copies(stream: DataFrame, record_id: Sequence[str], event_ts: str | None = None, delay: str | None = None) -> DataFrame:
-    """Keep one copy of every record, however late it comes.
-
-    The ids seen stay in state, since a watermark would drop late records along with copies;
-    keep that state in RocksDB.  ``event_ts`` and ``delay`` set a watermark after that, for
-    operators that time their keys out by it.
-    """
-    once = stream.dropDuplicates(list(record_id))
-    return once if event_ts is None else once.withWatermark(event_ts, delay)
+STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def windowed_totals(
@@ -95,7 +78,7 @@ def cumulating_totals(stream: DataFrame, event_ts: str, step_us: int, period_us:
     )
 
 
-class _Rows:
+class Rows:
     """One key's rows of one trigger, as numpy columns sorted along ``order``.
 
     pandas per-call costs (sorting a frame, converting timestamps, copying)
@@ -140,240 +123,11 @@ class _Rows:
         return pd.DataFrame(data)
 
 
-def gap_sessions(stream: DataFrame, key: str, clock: str, gap_us: int, order: Sequence[str]) -> DataFrame:
-    """Per key, sessions on a forward-moving clock (such as arrival), closed by more than ``gap_us`` of silence.
-
-    The open session (start, last time, rows) is the key's state.  Each
-    trigger emits every session it closed and the still-open one with its
-    count so far, as ``key, session_start, session_end, events`` (end = last
-    time + gap), so a sink keyed by (key, session_start) ends with the final
-    sessions.  The state is removed once the watermark on ``clock`` passes
-    the open session's end.  Spark's own ``session_window`` supports only
-    append mode, which never emits sessions still open when input stops.
-    """
-    from pyspark.sql import types as T
-
-    out_schema = T.StructType([stream.schema[key], T.StructField("session_start", T.TimestampType()),
-                               T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType())])
-    order = list(order)
-
-    def step(key_values, pdfs, state):
-        import pandas as pd
-
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = _Rows(pdfs, order)
-        if rows.n == 0:
-            return
-        start, last, n = (int(state.get[0]), int(state.get[1]), int(state.get[2])) if state.exists else (None, None, 0)
-        out = []
-        for t in rows.micros(clock).tolist():
-            if last is not None and t - last > gap_us:
-                out.append((start, last + gap_us, n))
-                start, n = None, 0
-            if start is None:
-                start = t
-            last, n = t, n + 1
-        out.append((start, last + gap_us, n))
-        state.update((start, last, n))
-        state.setTimeoutTimestamp((last + gap_us) // 1000 + 1)
-        k = key_values[0]
-        yield pd.DataFrame({
-            key: [k] * len(out),
-            "session_start": pd.to_datetime([o[0] for o in out], unit="us"),
-            "session_end": pd.to_datetime([o[1] for o in out], unit="us"),
-            "events": [o[2] for o in out],
-        })
-
-    return stream.groupBy(key).applyInPandasWithState(step, out_schema, "start LONG, last LONG, n LONG", "update",
-                                                      GroupStateTimeout.EventTimeTimeout)
-
-
-def event_time_sessions(stream: DataFrame, key: str, ts: str, value: str, gap_us: int) -> DataFrame:
-    """Per key, event-time sessions closed by more than ``gap_us`` of silence, with rows and sum of ``value``.
-
-    Late rows can fall between or before sessions and merge them, so the
-    key's state holds every session the watermark on ``ts`` can still change,
-    as intervals (start, last time, rows, sum).  Each trigger adds the new
-    rows and merges intervals no more than ``gap_us`` apart.  A session whose
-    last time plus the gap is below the watermark can no longer grow: it is
-    emitted once with ``final`` true and leaves the state.  The others are
-    emitted as the key's whole open list, with ``final`` false; a key with no
-    open session emits one row with a NULL ``session_start``.  A
-    ``SessionTable`` sink turns this into the current sessions.  An
-    event-time timeout finishes keys that receive no more rows.
-    """
-    import json
-
-    from pyspark.sql import types as T
-
-    out_schema = T.StructType([stream.schema[key], T.StructField("session_start", T.TimestampType()),
-                               T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType()),
-                               T.StructField(value, T.DoubleType()), T.StructField("final", T.BooleanType())])
-
-    def step(key_values, pdfs, state):
-        from decimal import Decimal
-
-        import pandas as pd
-
-        sessions = [(a, b, n, Decimal(m)) for a, b, n, m in json.loads(state.get[0])] if state.exists else []
-        if not state.hasTimedOut:
-            rows = _Rows(pdfs, [ts])
-            values = rows.col(value).tolist()
-            for t, v in zip(rows.micros(ts).tolist(), values):
-                sessions.append((t, t, 1, Decimal(0) if v is None or v != v else Decimal(repr(float(v)))))
-        sessions.sort()
-        merged = []
-        for a, b, n, m in sessions:
-            if merged and a - merged[-1][1] <= gap_us:
-                pa, pb, pn, pm = merged[-1]
-                merged[-1] = (pa, max(pb, b), pn + n, pm + m)
-            else:
-                merged.append((a, b, n, m))
-        mark = state.getCurrentWatermarkMs() * 1000
-        final = [x for x in merged if x[1] + gap_us < mark]
-        still = [x for x in merged if x[1] + gap_us >= mark]
-        out = [(a, b + gap_us, n, float(m), True) for a, b, n, m in final]
-        out += [(a, b + gap_us, n, float(m), False) for a, b, n, m in still] or [(None, None, None, None, False)]
-        if still:
-            state.update((json.dumps([(a, b, n, str(m)) for a, b, n, m in still]),))
-            state.setTimeoutTimestamp(min(b for _, b, _, _ in still) // 1000 + gap_us // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        k = key_values[0]
-        yield pd.DataFrame({
-            key: [k] * len(out),
-            "session_start": pd.to_datetime([o[0] for o in out], unit="us"),
-            "session_end": pd.to_datetime([o[1] for o in out], unit="us"),
-            "events": pd.array([o[2] for o in out], dtype="Int64"),
-            value: [o[3] for o in out],
-            "final": [o[4] for o in out],
-        })
-
-    return stream.where(F.col(ts).isNotNull()).groupBy(key).applyInPandasWithState(
-        step, out_schema, "sessions STRING", "update", GroupStateTimeout.EventTimeTimeout)
-
-
-def running_total_with_expiry(
-    stream: DataFrame,
-    key: str,
-    value: str,
-    arrival_ts: str,
-    order: Sequence[str],
-    ttl_us: int,
-    carry: Sequence[str] = (),
-    out_col: str = "running",
-) -> DataFrame:
-    """After every row, the key's total of ``value`` since its state last expired.
-
-    The state (total, arrival time of the last write) expires ``ttl_us`` of
-    arrival time after the last write: a row that comes later starts from
-    zero.  Rows of a key are taken in ``order`` (arrival time first), which
-    also holds across triggers when the input arrives in that order.
-    ``stream`` must carry a watermark on ``arrival_ts``; the state of a key is
-    removed once the watermark passes its expiry, so state stays bounded by
-    the keys active within ``ttl_us``.  Values are summed in decimal and
-    returned as doubles.
-    """
-    from pyspark.sql import types as T
-
-    schema = stream.schema
-    carried = [key, *carry]
-    out_schema = T.StructType([schema[c] for c in carried] + [T.StructField(out_col, T.DoubleType())])
-    state_schema = "total STRING, last_us LONG"
-    order = list(order)
-
-    def step(key_values, pdfs, state):
-        import decimal
-
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = _Rows(pdfs, order)
-        if rows.n == 0:
-            return
-        total, last = (decimal.Decimal(state.get[0]), int(state.get[1])) if state.exists else (None, None)
-        running = []
-        for v, t in zip(rows.col(value).tolist(), rows.micros(arrival_ts).tolist()):
-            if last is None or t - last >= ttl_us:
-                total = decimal.Decimal(0)
-            total += decimal.Decimal(repr(float(v)))
-            last = t
-            running.append(float(total))
-        state.update((str(total), last))
-        state.setTimeoutTimestamp((last + ttl_us) // 1000 + 1)
-        yield rows.frame(carried, **{out_col: running})
-
-    grouped = stream.where(F.col(value).isNotNull()).groupBy(key)
-    return grouped.applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def trailing_values(
-    stream: DataFrame,
-    key: str,
-    value: str,
-    arrival_ts: str,
-    order: Sequence[str],
-    last_n: int | None = None,
-    span_us: int | None = None,
-    carry: Sequence[str] = (),
-    out_col: str = "values",
-) -> DataFrame:
-    """After every row, the key's recent non-NULL values of ``value``, oldest first, as text.
-
-    With ``last_n`` the list holds the last ``last_n`` values; with
-    ``span_us`` it holds the values that arrived less than ``span_us`` before
-    the current row (and the row's own).  The list lives in the key's state;
-    with ``span_us`` the state is removed once the watermark on
-    ``arrival_ts`` passes the moment its last entry expires.  Rows of a key
-    are taken in ``order``, which must hold across triggers as well.
-    """
-    import json
-    from collections import deque
-
-    from pyspark.sql import types as T
-
-    if (last_n is None) == (span_us is None):
-        raise ValueError("give exactly one of last_n and span_us")
-    schema = stream.schema
-    carried = [key, *carry]
-    out_schema = T.StructType([schema[c] for c in carried]
-                              + [T.StructField(out_col, T.ArrayType(T.StringType()))])
-    order = list(order)
-
-    def step(key_values, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = _Rows(pdfs, order)
-        if rows.n == 0:
-            return
-        items = deque(json.loads(state.get[0])) if state.exists else deque()
-        lists = []
-        for v, t in zip(rows.col(value).tolist(), rows.micros(arrival_ts).tolist()):
-            items.append((t, str(v)))
-            if span_us is not None:
-                while items[0][0] <= t - span_us:
-                    items.popleft()
-            elif len(items) > last_n:
-                items.popleft()
-            lists.append([x[1] for x in items])
-        state.update((json.dumps(list(items)),))
-        if span_us is not None:
-            state.setTimeoutTimestamp((items[-1][0] + span_us) // 1000 + 1)
-        yield rows.frame(carried, **{out_col: lists})
-
-    timeout = GroupStateTimeout.EventTimeTimeout if span_us is not None else GroupStateTimeout.NoTimeout
-    grouped = stream.where(F.col(value).isNotNull()).groupBy(key)
-    return grouped.applyInPandasWithState(step, out_schema, "items STRING", "append", timeout)
-
-
 def keyed_fold(stream: DataFrame, keys: Sequence[str], order: Sequence[str], out_schema, state_schema: str, fold,
                where: Column | None = None) -> DataFrame:
     """Fold each key's rows, in ``order``, through ``fold(rows, state) -> (out_pdf, new_state)``.
 
-    ``rows`` holds one key's rows of one trigger, sorted (see ``_Rows``);
+    ``rows`` holds one key's rows of one trigger, sorted (see ``Rows``);
     ``state`` is the tuple last returned for the key (None at first) and is
     kept in the query's state store, so it carries over triggers and
     restarts.  State has no timeout: use it for state bounded per key.
@@ -381,7 +135,7 @@ def keyed_fold(stream: DataFrame, keys: Sequence[str], order: Sequence[str], out
     order = list(order)
 
     def step(key_values, pdfs, state):
-        rows = _Rows(pdfs, order)
+        rows = Rows(pdfs, order)
         if rows.n == 0:
             return
         out, new_state = fold(rows, tuple(state.get) if state.exists else None)
@@ -442,79 +196,6 @@ def running_max(stream: DataFrame, key: str, value: str, holder: str, order: Seq
     return keyed_fold(stream, [key], order, schema, state, fold, F.col(value).isNotNull())
 
 
-def running_two_level(stream: DataFrame, outer: str, inner: str, value: str, order: Sequence[str],
-                      carry: Sequence[str] = ()) -> DataFrame:
-    """After every row, the running total of its (outer, inner) key and of its outer key.
-
-    Keyed by the outer key; its state is a map of inner key to total plus the
-    outer total, all decimal.  Rows with a NULL key part or value are skipped.
-    """
-    import json
-
-    cols = [*carry, outer, inner]
-
-    def fold(rows, state):
-        from decimal import Decimal
-
-        inner_totals = {k: Decimal(v) for k, v in json.loads(state[0]).items()} if state else {}
-        total = Decimal(state[1]) if state else Decimal(0)
-        inner_out, outer_out = [], []
-        for k, v in zip(rows.col(inner).tolist(), rows.col(value).tolist()):
-            d = Decimal(repr(float(v)))
-            inner_totals[k] = inner_totals.get(k, Decimal(0)) + d
-            total += d
-            inner_out.append(float(inner_totals[k]))
-            outer_out.append(float(total))
-        out = rows.frame(cols, **{f"{inner}_total": inner_out, f"{outer}_total": outer_out})
-        return out, (json.dumps({k: str(v) for k, v in inner_totals.items()}), str(total))
-
-    schema = _schema(stream, cols, f"{inner}_total DOUBLE, {outer}_total DOUBLE")
-    where = F.col(outer).isNotNull() & F.col(inner).isNotNull() & F.col(value).isNotNull()
-    return keyed_fold(stream, [outer], order, schema, "inner STRING, total STRING", fold, where)
-
-
-def running_two_level_with_expiry(stream: DataFrame, outer: str, inner: str, value: str, arrival_ts: str,
-                                  order: Sequence[str], ttl_us: int, carry: Sequence[str] = ()) -> DataFrame:
-    """Like ``running_two_level``, but each inner entry expires ``ttl_us`` of arrival time after its last write.
-
-    An expired entry restarts from zero and its total leaves the outer
-    total.  The outer key's state holds the live entries and a heap of their
-    expiry times, so expiries are found as the clock passes them, not by
-    scanning every entry at every row.
-    """
-    import heapq
-    import json
-
-    cols = [*carry, outer, inner]
-
-    def fold(rows, state):
-        from decimal import Decimal
-
-        live = {k: (Decimal(v), int(t)) for k, (v, t) in json.loads(state[0]).items()} if state else {}
-        heap = [tuple(x) for x in json.loads(state[1])] if state else []
-        total = Decimal(state[2]) if state else Decimal(0)
-        inner_out, outer_out = [], []
-        for k, v, t in zip(rows.col(inner).tolist(), rows.col(value).tolist(), rows.micros(arrival_ts).tolist()):
-            while heap and heap[0][0] <= t:
-                expiry, key, written = heapq.heappop(heap)
-                if key in live and live[key][1] == written:
-                    total -= live.pop(key)[0]
-            d = Decimal(repr(float(v)))
-            current = live[k][0] + d if k in live else d
-            live[k] = (current, t)
-            total += d
-            heapq.heappush(heap, (t + ttl_us, k, t))
-            inner_out.append(float(current))
-            outer_out.append(float(total))
-        out = rows.frame(cols, **{f"{inner}_total": inner_out, f"{outer}_total": outer_out})
-        new_state = (json.dumps({k: (str(v), t) for k, (v, t) in live.items()}), json.dumps(heap), str(total))
-        return out, new_state
-
-    schema = _schema(stream, cols, f"{inner}_total DOUBLE, {outer}_total DOUBLE")
-    where = F.col(outer).isNotNull() & F.col(inner).isNotNull() & F.col(value).isNotNull()
-    return keyed_fold(stream, [outer], order, schema, "live STRING, heap STRING, total STRING", fold, where)
-
-
 def latest_as_of(stream: DataFrame, key: str, is_change: str, value: str, order: Sequence[str],
                  carry: Sequence[str] = (), out_col: str = "latest") -> DataFrame:
     """For each fact row, the ``value`` of the latest change row of its key that came before it.
@@ -732,12 +413,17 @@ def run_available(df: DataFrame, checkpoint: str, output_mode: str = "append", p
                   batch_writer=None, timeout_s: int | None = None) -> None:
     """Process everything available now, then stop; a later call with the same checkpoint continues.
 
-    It takes as long as it needs unless ``timeout_s`` is given.
+    It takes as long as it needs unless ``timeout_s`` is given.  State is kept in RocksDB, on each executor's disk and in the checkpoint.
     Writes append-mode output to a parquet table at ``path``, or hands each
     micro-batch to ``batch_writer(df, batch_id)`` (for update-mode output).
     """
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).trigger(availableNow=True)
-    q = w.foreachBatch(batch_writer).start() if batch_writer else w.format("parquet").start(path)
+    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(STORE, None)
+    conf.set(STORE, ROCKSDB)  # a query keeps the setting it starts with
+    try:
+        q = w.foreachBatch(batch_writer).start() if batch_writer else w.format("parquet").start(path)
+    finally:
+        conf.unset(STORE) if before is None else conf.set(STORE, before)
     try:
         if timeout_s is None:
             q.awaitTermination()

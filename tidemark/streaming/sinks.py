@@ -313,31 +313,3 @@ def append_batch_folders(folder: str):
         df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={int(batch_id):012d}")
 
     return write
-
-
-class SessionTable:
-    """Current sessions from ``event_time_sessions`` output written per micro-batch.
-
-    Final sessions are kept from every batch; of the open ones, only each
-    key's newest list counts (it replaces the older lists whole, so sessions
-    merged away disappear).  Marker rows of keys with no open session are
-    dropped.
-    """
-
-    def __init__(self, folder: str, key: str):
-        self.folder = folder.rstrip("/")
-        self.key = key
-
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder}/batch={int(batch_id):012d}")
-
-    def read(self, spark) -> DataFrame:
-        from pyspark.sql import Window
-        from pyspark.sql import functions as F
-
-        raw = spark.read.parquet(self.folder)
-        final = raw.where(F.col("final"))
-        open_rows = raw.where(~F.col("final"))
-        newest = F.max("batch").over(Window.partitionBy(self.key))
-        current = open_rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).drop("_newest")
-        return final.unionByName(current).where(F.col("session_start").isNotNull()).drop("batch", "final")
