@@ -15,9 +15,9 @@ continue exactly where it stopped.
   fold's state kept between triggers.
 * ``latest_as_of``: facts joined to the latest change of a dimension that
   arrived before them, the dimension value kept per key.
-* ``interval_join``: a stream-stream join of rows whose times lie within
-  bounds of each other; the watermarks let Spark drop state that can no
-  longer match.
+* ``interval_join`` and ``window_join``: stream-stream joins, inner or outer, of rows
+  whose times lie within bounds of each other or in the same window; the watermarks let
+  Spark emit rows without a partner and drop state that can no longer match.
 * ``LateRowSplitter``: a ``foreachBatch`` writer that marks each row late
   or on time by the watermark current at its own arrival, carrying the
   high-water mark from batch to batch, and writes the two parts apart.
@@ -297,16 +297,31 @@ def interval_join(
     right_ts: str,
     lower: str,
     upper: str,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join on keys and ``left_ts + lower <= right_ts < left_ts + upper``.
+    """Join on keys and ``left_ts + lower <= right_ts < left_ts + upper``.
 
     Both sides must carry watermarks on their time columns; ``lower`` and
-    ``upper`` are interval literals such as ``-10 minutes``.
+    ``upper`` are interval literals such as ``-10 minutes``.  With ``how`` left_outer, right_outer
+    or full_outer, a row without a partner appears once the watermarks rule one out.
     """
     cond = [left[a] == right[b] for a, b in keys]
     cond.append(right[right_ts] >= left[left_ts] + F.expr(f"INTERVAL {lower}"))
     cond.append(right[right_ts] < left[left_ts] + F.expr(f"INTERVAL {upper}"))
-    return left.join(right, on=cond, how="inner")
+    return left.join(right, on=cond, how=how)
+
+
+def window_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]], left_ts: str, right_ts: str, size: str,
+                how: str = "inner") -> DataFrame:
+    """Join rows with equal keys whose times lie in the same tumbling window; adds ``left_window`` and ``right_window``.
+
+    Both sides must carry watermarks on their time columns.  With an outer ``how``, rows without a partner
+    appear once the watermarks pass the end of their window; then the window's state is gone.
+    """
+    left = left.withColumn("left_window", F.window(left_ts, size))
+    right = right.withColumn("right_window", F.window(right_ts, size))
+    cond = [left[a] == right[b] for a, b in keys] + [left["left_window"] == right["right_window"]]
+    return left.join(right, on=cond, how=how)
 
 
 def _largest_before(spark, folder: str, column: str, batch_id: int) -> int | None:
