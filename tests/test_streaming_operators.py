@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tidemark.streaming import operators as S
+from tidemark.streaming import state
 
 SCHEMA = "k STRING, v DOUBLE, t TIMESTAMP, seq LONG"
 
@@ -52,8 +53,8 @@ def test_running_total_with_expiry_survives_a_restart(spark, tmp_path):
     want = sorted([(1, "a", 1.0), (2, "b", 5.0), (3, "a", 3.0), (5, "a", 7.0), (6, "b", 1.0), (7, "a", 8.0), (8, "a", 24.0)])
 
     def run(src, ckpt, out):
-        s = _stream(spark, src).withWatermark("t", "1 minute")
-        q = S.running_total_with_expiry(s, "k", "v", "t", ["t", "seq"], ttl_us, carry=["seq"])
+        s = _stream(spark, src)
+        q = state.running_total_with_expiry(s, "k", "v", "t", ["t", "seq"], ttl_us, carry=["seq"])
         S.run_available(q, ckpt, "append", path=out)
 
     one = tmp_path / "one"
@@ -119,8 +120,8 @@ def test_gap_sessions_close_on_silence_and_keep_the_open_one(spark, tmp_path):
     # a: 10:05 -> 10:15 is exactly the gap, so the session goes on; 10:15 -> 10:26 closes it.
     _drop_file(spark, src, 1, [("a", 0.0, _t(15), 4), ("a", 0.0, _t(26), 5)])
     _drop_file(spark, src, 2, [("a", 0.0, _t(27), 6)])
-    s = _stream(spark, src).withWatermark("t", "1 minute")
-    out = S.gap_sessions(s, "k", "t", 10 * 60 * 1_000_000, ["t", "seq"])
+    s = _stream(spark, src)
+    out = state.gap_sessions(s, "k", "t", 10 * 60 * 1_000_000, ["t", "seq"])
     table = KeyedTable(str(tmp_path / "table"), ["k", "session_start"])
     S.run_available(out, str(tmp_path / "ckpt"), "update", batch_writer=table.write_batch)
     got = sorted((r.k, r.session_start.minute, r.session_end.minute, r.events) for r in table.read(spark).collect())

@@ -53,7 +53,7 @@ class _FirstCopies(StatefulProcessor):
     def init(self, handle) -> None:
         self._ranges = handle.getMapState("ranges", "start LONG", "end LONG")
 
-    def handleInputRows(self, key, rows, timer_values) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         before = load(self._ranges)
         seen = SeenRanges(before)
         for frame in rows:

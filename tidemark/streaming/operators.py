@@ -318,8 +318,12 @@ def window_join(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str
     Both sides must carry watermarks on their time columns.  With an outer ``how``, rows without a partner
     appear once the watermarks pass the end of their window; then the window's state is gone.
     """
-    left = left.withColumn("left_window", F.window(left_ts, size))
-    right = right.withColumn("right_window", F.window(right_ts, size))
+
+    def windowed(side: DataFrame, ts: str, name: str) -> DataFrame:
+        # The window carries the watermark on; a second column with one is not allowed.
+        return side.withColumn(name, F.window(ts, size)).withColumn(ts, F.timestamp_micros(F.unix_micros(ts)))
+
+    left, right = windowed(left, left_ts, "left_window"), windowed(right, right_ts, "right_window")
     cond = [left[a] == right[b] for a, b in keys] + [left["left_window"] == right["right_window"]]
     return left.join(right, on=cond, how=how)
 

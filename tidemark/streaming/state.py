@@ -58,7 +58,7 @@ class KeyedProcessor(StatefulProcessor):
     def take(self, key: tuple, rows: Rows) -> pd.DataFrame:
         raise NotImplementedError
 
-    def handleInputRows(self, key, rows, timer_values) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         yield self.take(key, Rows(rows, self.order))
 
     def close(self) -> None:
@@ -275,25 +275,28 @@ class _DelayTimers(KeyedProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.due = handle.getMapState("due", "fire_at LONG", "registrations LONG")
+        # Timers count milliseconds, records microseconds; an entry holds all times of its timer.
+        self.due = handle.getMapState("due", "timer LONG", "times ARRAY<LONG>, registrations ARRAY<LONG>")
 
-    def handleInputRows(self, key, rows, timer_values) -> Iterator[pd.DataFrame]:
-        counts = {}
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        added = {}
         for now in Rows(rows, self.order).micros(self.clock).tolist():
-            counts[now + self.delay_us] = counts.get(now + self.delay_us, 0) + 1
-        for at, n in counts.items():
-            known = self.due.getValue((at,))[0] if self.due.containsKey((at,)) else 0
-            self.due.updateValue((at,), (known + n,))
-            if not known:
-                self.handle.registerTimer(-(-at // 1000))
-        yield pd.DataFrame({self.key: [], "fire_at": pd.to_datetime([], utc=True), "registrations": []})
-
-    def handleExpiredTimer(self, key, timer_values, expired) -> Iterator[pd.DataFrame]:
-        now = expired.getExpiryTimeInMs() * 1000
-        fired = {at: n for at, (n,) in load(self.due).items() if now - 1000 < at <= now}
-        for at in fired:
-            self.due.removeKey((at,))
-        yield pd.DataFrame({self.key: [key[0]] * len(fired), "fire_at": pd.to_datetime(list(fired), unit="us", utc=True), "registrations": list(fired.values())})
+            times = added.setdefault(-(-(now + self.delay_us) // 1000), {})
+            times[now + self.delay_us] = times.get(now + self.delay_us, 0) + 1
+        for timer, times in added.items():
+            if self.due.containsKey((timer,)):
+                for at, n in zip(*self.due.getValue((timer,))):
+                    times[at] = times.get(at, 0) + n
+            else:
+                self.handle.registerTimer(timer)
+            self.due.updateValue((timer,), (list(times), list(times.values())))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        timer = (expiredTimerInfo.getExpiryTimeInMs(),)
+        times, counts = self.due.getValue(timer)
+        self.due.removeKey(timer)
+        yield pd.DataFrame({self.key: [key[0]] * len(times), "fire_at": pd.to_datetime(list(times), unit="us", utc=True), "registrations": list(counts)})
 
 
 def delay_timers(stream: DataFrame, key: str, clock: str, delay_us: int) -> DataFrame:
