@@ -6,6 +6,8 @@ where each piece of each kept document is packed.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,20 @@ from tidemark.llm.tables import read, tokenizer_file
 from tidemark.session import scratch_path
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language the model can tell; if no document names its language, only those without a letter."""
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, folder: str, languages: Collection[str] = (), least_score: float = 0.5
+) -> DataFrame:
+    """Keep documents in one of ``languages``, by default any that the model knows, told with ``least_score`` or more.
+
+    The language found fills ``lang`` where that is null.  If no document names its language, only
+    those without a letter go.
+    """
     model = fit_documents(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return identify(docs, model).filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    wanted = F.col("lang_pred").isin(*languages) if languages else F.col("lang_pred") != UNDETERMINED
+    kept = identify(docs, model).filter(wanted & (F.col("score") >= least_score))
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
