@@ -48,6 +48,19 @@ def test_planted_passages(spark):
     assert passages.repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_earlier_holders_of_parts_do_not_hide_a_passage(spark):
+    rng, rows, want = random.Random(6), [], set()
+    for n in range(0, 240, 4):
+        passage, noise = ([f"p{rng.randrange(10**9)}" for _ in range(size)] for size in (70, 120))
+        texts = passage[:40] + noise[:30], noise[30:60] + passage[-30:], noise[60:90] + passage, passage + noise[90:]
+        ids = rng.sample(range(n, n + 4), 4) if n % 8 else range(n, n + 4)
+        rows += [(i, " ".join(t)) for i, t in zip(ids, texts)]
+        want.add(tuple(sorted(ids[2:], reverse=True)))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in found} == want
+    assert all(r.end - r.start == 70 and r.similarity == 1 for r in found)
+
+
 def test_edited_passages_share_seeds():
     rng, missed = np.random.default_rng(3), 0
     for _ in range(400):
