@@ -11,6 +11,7 @@ from tidemark.functions.time import event_time, fits_timestamp
 from tidemark.operators import aggregates, eventtime, joins, layout, topn, trailing, windows
 from tidemark.operators.scan import checked_broadcast, find_cuts, running
 from tidemark.plans import common as C
+from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.ip_ranges import parse_ranges
 from tidemark.sources.records import ARRIVAL_ORDER, distinct_records
 
@@ -520,6 +521,30 @@ SELECT kafka_partition, partition_watermark,
 FROM p"""
 
 
+def window_completeness(spark: SparkSession, base: str, size_ms: int = 600_000, delay_ms: int = 120_000) -> DataFrame:
+    """When each 10-minute window closes if it waits for the slowest input partition, and which records come too late.
+
+    The marks come from a first pass that needs no shuffle of records; the second counts each record once.
+    """
+    ensure_checkpoint_dir(spark)
+    timed = fits_timestamp(F.col("ts_ms"))
+    marks = eventtime.arrival_marks(C.read_table(spark, base, "behavior_events").where(timed), "kafka_partition", "ts_ms", delay_ms, size_ms).checkpoint()
+    closings = eventtime.window_closings(marks, "kafka_partition", size_ms)
+    counts = eventtime.timely_counts(C.behavior(spark, base, timed), closings, "ts_ms", "money", size_ms)
+    return eventtime.completeness(counts, closings, size_ms)
+
+
+WINDOW_COMPLETENESS_SQL = C.with_sql(C.BEHAVIOR_SQL) + """,
+b AS (SELECT *, row_number() OVER (ORDER BY kafka_ts, kafka_partition, kafka_offset) AS n, epoch_ms(time_bucket(INTERVAL 10 MINUTE, epoch_ms(ts_ms))) AS w
+      FROM behavior WHERE ts_ms IS NOT NULL),
+passed AS (SELECT w.w, b.kafka_partition, min(b.n) AS n FROM (SELECT DISTINCT w FROM b) w JOIN b ON b.ts_ms - 120000 >= w.w + 600000 GROUP BY ALL),
+closed AS (SELECT w, max(n) AS n FROM passed GROUP BY w HAVING count(*) = (SELECT count(DISTINCT kafka_partition) FROM b))
+SELECT epoch_ms(b.w) AS window_start, epoch_ms(b.w + 600000) AS window_end, any_value(c.kafka_ts) AS closed_at,
+       count(*) FILTER (WHERE c.n IS NULL OR b.n < c.n) AS on_time, count(*) FILTER (WHERE b.n > c.n) AS late,
+       coalesce(sum(b.money) FILTER (WHERE c.n IS NULL OR b.n < c.n), 0) AS money
+FROM b LEFT JOIN closed ON closed.w = b.w LEFT JOIN b c ON c.n = closed.n GROUP BY b.w"""
+
+
 # ---------------------------------------------------------------- joins and enrichment
 
 

@@ -35,6 +35,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tidemark.operators.eventtime import arrival_marks, completeness, timely_counts, window_closings
+
 STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -428,6 +430,37 @@ class GlobalCountWindows:
         return merged.where(F.col("_rows") == self.size).drop("_rows")
 
 
+class WindowCompleteness:
+    """Windows that close once every input partition has passed their end, and the records on either side of that moment.
+
+    For micro-batches in arrival order that hold each record once.  Each batch adds its partitions'
+    marks and its counts under its own id in ``folder``: a restarted stream goes on from the marks
+    of all earlier batches, and a replayed batch replaces what it wrote.
+    """
+
+    def __init__(self, folder: str, partition: str, ms: str, money: str, size_ms: int, delay_ms: int):
+        self.folder, self.partition, self.ms, self.money = folder.rstrip("/"), partition, ms, money
+        self.size_ms, self.delay_ms = size_ms, delay_ms
+
+    def _closings(self, spark, up_to: int | None = None) -> DataFrame:
+        marks = spark.read.parquet(f"{self.folder}/marks")
+        return window_closings(marks if up_to is None else marks.where(F.col("batch") <= up_to), self.partition, self.size_ms)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            marks = arrival_marks(batch, self.partition, self.ms, self.delay_ms, self.size_ms)
+            marks.write.mode("overwrite").parquet(f"{self.folder}/marks/batch={batch_id}")
+            counts = timely_counts(batch, self._closings(batch.sparkSession, batch_id), self.ms, self.money, self.size_ms)
+            counts.write.mode("overwrite").parquet(f"{self.folder}/counts/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    def read(self, spark) -> DataFrame:
+        """The windows so far, with when each closed."""
+        return completeness(spark.read.parquet(f"{self.folder}/counts"), self._closings(spark), self.size_ms)
+
+
 def run_available(df: DataFrame, checkpoint: str, output_mode: str = "append", path: str | None = None,
                   batch_writer=None, timeout_s: int | None = None) -> None:
     """Process everything available now, then stop; a later call with the same checkpoint continues.
