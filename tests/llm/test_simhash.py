@@ -71,6 +71,19 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch, large, distanc
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, groups.values()))
 
 
+def test_no_list_of_fingerprints_passes_through_the_driver(spark, monkeypatch):
+    plans, saved = [], simhash.saved
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df)
+
+    monkeypatch.setattr(simhash, "saved", noted)
+    links = simhash.link_fingerprints(spark.range(200).withColumnRenamed("id", "fp"))
+    plans.append(links._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_every_row_gets_the_least_id_of_its_group(spark):
     long = " ".join(f"w{i % 97}x{i}" for i in range(400))
     rows = [(9, long), (4, long), (7, long + " end"), (1, None), (3, ""), (2, "alone in the world today"), (2, "alone in the world today")]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import read, saved, with_workers
+from tidemark.llm.tables import by_shuffle, read, saved, with_workers
 
 BITS = 64
 SEED = 42
@@ -131,9 +131,9 @@ def link_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     listed = F.array(*[F.struct(F.lit(n).alias("k"), F.col("fp").bitwiseAND(F.lit(_signed(m))).alias("v")) for n, (_, m) in enumerate(keys)])
     keyed = prints.select("fp", F.inline(listed))
     shared = keyed.groupBy("k", "v").agg(F.count("*").alias("n")).filter("n > 1")
-    members = saved(keyed.join(shared, ["k", "v"]))
+    members = saved(keyed.join(by_shuffle(shared), ["k", "v"]))
     few = members.filter(F.col("n") <= LARGE_BUCKET)
-    pairs = few.withColumnRenamed("fp", "a").join(few.select("k", "v", F.col("fp").alias("b")), ["k", "v"]).filter("a < b")
+    pairs = few.withColumnRenamed("fp", "a").join(by_shuffle(few.select("k", "v", F.col("fp").alias("b"))), ["k", "v"]).filter("a < b")
     starts = F.expr("CASE " + " ".join(f"WHEN k = {n} THEN {i}" for n, (i, _) in enumerate(keys)) + " END")
     holds = reduce(lambda rest, i: F.when(starts == i, _chain_holds("a", "b", ring, i)).otherwise(rest), range(len(ring)), F.lit(False))
     close = pairs.filter(holds).filter(_differ("a", "b", (1 << BITS) - 1) <= distance).select("a", "b").distinct()
@@ -151,13 +151,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = saved(fingerprints(docs, id_col, text_col, size))
     classes = saved(prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("least")))
     roots = connected_components(link_fingerprints(classes, distance))
-    rooted = classes.join(roots.withColumnRenamed("node", "fp"), "fp")
+    rooted = classes.join(by_shuffle(roots.withColumnRenamed("node", "fp")), "fp")
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = saved(rooted.join(least, "root").select(F.col("fp").alias("fingerprint"), "component_id"))
-    whole = classes.join(named, classes.fp == named.fingerprint, "left").select(
+    named = saved(rooted.join(by_shuffle(least), "root").select(F.col("fp").alias("fingerprint"), "component_id"))
+    whole = classes.join(by_shuffle(named), classes.fp == named.fingerprint, "left").select(
         F.col("fp").alias("fingerprint"), F.coalesce("component_id", "least").alias("component_id")
     )
-    return prints.join(whole, "fingerprint").select(
+    return prints.join(by_shuffle(whole), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
