@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import saved
+from tidemark.llm.tables import by_shuffle, saved
 
 
 def _ranked(node: str, turn: int) -> Column:
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         merges.append(merge)
         left, right = merge.toDF("a", "ra"), merge.toDF("b", "rb")
         edges = saved(
-            edges.join(left, "a").join(right, "b").filter("ra <> rb")
+            edges.join(by_shuffle(left), "a").join(by_shuffle(right), "b").filter("ra <> rb")
             .select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct()
         )
     if not merges:
@@ -41,5 +41,5 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     roots = merges.pop()
     while merges:
         later = roots.toDF("root", "last")
-        roots = merges.pop().join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
+        roots = merges.pop().join(by_shuffle(later), "root", "left").select("node", F.coalesce("last", "root").alias("root"))
     return roots
