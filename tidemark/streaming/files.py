@@ -1,6 +1,7 @@
 """Streaming jobs over files: a watched folder of new text files, and growing files tailed by byte offset.
 
-Both run until the input available now is processed, then stop; started
+``folder_lines_to_table`` and ``tail_files_to_table`` run until the input available now is processed, then
+stop; ``watch_folder`` runs until it is stopped.  Started
 again with the same checkpoint they continue where they left off, and the
 file sink's own log keeps its output exactly once.
 """
@@ -8,6 +9,7 @@ file sink's own log keeps its output exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources import file_tail
 
@@ -30,6 +32,16 @@ def folder_lines_to_table(spark: SparkSession, folder: str, checkpoint: str, tab
     _run(lines, checkpoint, table)
 
 
+def watch_folder(spark: SparkSession, folder: str, checkpoint: str, table: str, interval: str = "1 second") -> StreamingQuery:
+    """Look into ``folder`` at every ``interval`` and append the lines of all files new since then to a parquet table.
+
+    The files that came in between are read together, so many small files do not each cost a micro-batch.
+    """
+    lines = spark.readStream.text(folder).withColumnRenamed("value", "line")
+    writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return writer.trigger(processingTime=interval).start(table)
+
+
 def tail_files_to_table(spark: SparkSession, folder: str, checkpoint: str, table: str, chunk_bytes: int | None = None) -> None:
     """Tail the numbered files of ``folder`` and append every complete new line to a parquet table."""
     _run(file_tail.tail_stream(spark, folder, chunk_bytes), checkpoint, table)
