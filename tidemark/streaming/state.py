@@ -110,28 +110,6 @@ def running_total_with_expiry(stream: DataFrame, key: str, value: str, clock: st
     return process(rows, [key], _ExpiringTotal(value, clock, ttl_us, columns, name, order, idle_ms), columns, f"{name} DOUBLE")
 
 
-class _Trailing(KeyedProcessor):
-    def __init__(self, value, clock, last_n, span_us, columns, name, order, idle_ms):
-        super().__init__(order, idle_ms)
-        self.value, self.clock, self.last_n, self.span_us, self.columns, self.name = value, clock, last_n, span_us, columns, name
-
-    def init(self, handle) -> None:
-        self.items = handle.getMapState("items", "number LONG", "at LONG, value STRING", self.idle_ms)
-
-    def take(self, key, rows):
-        before = load(self.items)
-        items, found = dict(sorted(before.items())), []
-        number = max(items, default=0)
-        for value, now in zip(rows.col(self.value).tolist(), rows.micros(self.clock).tolist()):
-            number += 1
-            items[number] = (now, str(value))
-            while len(items) > self.last_n if self.last_n else items[next(iter(items))][0] <= now - self.span_us:
-                del items[next(iter(items))]
-            found.append([v for _, v in items.values()])
-        save(self.items, before, items)
-        return rows.frame(self.columns, **{self.name: found})
-
-
 def trailing_values(stream: DataFrame, key: str, value: str, clock: str, order: Sequence[str], last_n: int | None = None,
                     span_us: int | None = None, carry: Sequence[str] = (), name: str = "values", idle_ms: int | None = None) -> DataFrame:
     """After every row with a value, the key's recent values, oldest first, as text.
@@ -140,9 +118,22 @@ def trailing_values(stream: DataFrame, key: str, value: str, clock: str, order:
     """
     if (last_n is None) == (span_us is None):
         raise ValueError("give exactly one of last_n and span_us")
-    columns = [key, *carry]
+
+    def fold(kept, values, times):
+        before, texts = kept or ([], [])
+        times, texts = before + times, texts + [str(v) for v in values]
+        first, found = 0, []
+        for i in range(len(before), len(times)):
+            if last_n:
+                first = max(first, i + 1 - last_n)
+            else:
+                while times[first] <= times[i] - span_us:
+                    first += 1
+            found.append((texts[first : i + 1],))
+        return (times[first:], texts[first:]), None, found
+
     rows = stream.where(F.col(value).isNotNull())
-    return process(rows, [key], _Trailing(value, clock, last_n, span_us, columns, name, order, idle_ms), columns, f"{name} ARRAY<STRING>")
+    return fold_keys(rows, key, order, [value, clock], fold, [key, *carry], f"{name} ARRAY<STRING>", idle_ms=idle_ms)
 
 
 def _session_frame(key: str, value: tuple, sessions: Sequence[tuple], names: Sequence[str]) -> pd.DataFrame:
