@@ -259,35 +259,49 @@ def running_two_level(stream: DataFrame, outer: str, inner: str, value: str, clo
     return process(rows, [outer], processor, columns, f"{inner}_total DOUBLE, {outer}_total DOUBLE")
 
 
-class _DelayTimers(KeyedProcessor):
+class _DelayTimers(StatefulProcessor):
+    """Holds the times that are due per key; a shard has one timer, for the earliest of them."""
+
     def __init__(self, key, clock, delay_us):
-        super().__init__([clock])
         self.key, self.clock, self.delay_us = key, clock, delay_us
 
     def init(self, handle) -> None:
-        self.handle = handle
-        # Timers count milliseconds, records microseconds; an entry holds all times of its timer.
-        self.due = handle.getMapState("due", "timer LONG", "times ARRAY<LONG>, registrations ARRAY<LONG>")
+        self.handle, self.state = handle, ShardState(handle)
+        self.timer = handle.getValueState("timer", "at LONG")
+
+    def _wake_at(self, earliest_us: int) -> None:
+        at = -(-earliest_us // 1000)  # timers count milliseconds, records microseconds
+        if self.timer.exists():
+            if self.timer.get()[0] <= at:
+                return
+            self.handle.deleteTimer(self.timer.get()[0])
+        self.handle.registerTimer(at)
+        self.timer.update((at,))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        added = {}
-        for now in Rows(rows, self.order).micros(self.clock).tolist():
-            times = added.setdefault(-(-(now + self.delay_us) // 1000), {})
-            times[now + self.delay_us] = times.get(now + self.delay_us, 0) + 1
-        for timer, times in added.items():
-            if self.due.containsKey((timer,)):
-                for at, n in zip(*self.due.getValue((timer,))):
-                    times[at] = times.get(at, 0) + n
-            else:
-                self.handle.registerTimer(timer)
-            self.due.updateValue((timer,), (list(times), list(times.values())))
+        due, rows = self.state.load(), ShardRows(rows, self.key, [self.clock])
+        times = [t + self.delay_us for t in rows.column(self.clock)]
+        for name, start, end in zip(rows.keys, rows.starts, rows.ends):
+            due.setdefault(name, []).extend(times[start:end])
+        self.state.save(due)
+        self._wake_at(min(times))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        timer = (expiredTimerInfo.getExpiryTimeInMs(),)
-        times, counts = self.due.getValue(timer)
-        self.due.removeKey(timer)
-        yield pd.DataFrame({self.key: [key[0]] * len(times), "fire_at": pd.to_datetime(list(times), unit="us", utc=True), "registrations": list(counts)})
+        now = timerValues.getCurrentWatermarkInMs() * 1000
+        self.timer.clear()
+        fired, waiting = [], {}
+        for name, times in self.state.load().items():
+            fired += [(name, at, n) for at, n in Counter(t for t in times if t <= now).items()]
+            if later := [t for t in times if t > now]:
+                waiting[name] = later
+        self.state.save(waiting)
+        if waiting:
+            self._wake_at(min(map(min, waiting.values())))
+        yield pd.DataFrame(fired, columns=[self.key, "fire_at", "registrations"])
+
+    def close(self) -> None:
+        pass
 
 
 def delay_timers(stream: DataFrame, key: str, clock: str, delay_us: int) -> DataFrame:
@@ -297,4 +311,6 @@ def delay_timers(stream: DataFrame, key: str, clock: str, delay_us: int) -> Data
     further input, and once per time.
     """
     rows = stream.where(F.col(clock).isNotNull()).select(key, clock)
-    return process(rows, [key], _DelayTimers(key, clock, delay_us), [key], "fire_at TIMESTAMP, registrations LONG", clock="EventTime")
+    schema = T.StructType([stream.schema[key], T.StructField("fire_at", T.LongType()), T.StructField("registrations", T.LongType())])
+    fired = rows.select(shard_of(key), key, clock).groupBy("shard").transformWithStateInPandas(_DelayTimers(key, clock, delay_us), schema, "append", "EventTime")
+    return fired.withColumn("fire_at", F.timestamp_micros("fire_at"))
