@@ -79,35 +79,25 @@ def _exact(value: float) -> Decimal:
     return Decimal(repr(float(value)))
 
 
-class _ExpiringTotal(KeyedProcessor):
-    def __init__(self, value, clock, ttl_us, columns, name, order, idle_ms):
-        super().__init__(order, idle_ms)
-        self.value, self.clock, self.ttl_us, self.columns, self.name = value, clock, ttl_us, columns, name
-
-    def init(self, handle) -> None:
-        self.state = handle.getValueState("total", "total STRING, written LONG", self.idle_ms)
-
-    def take(self, key, rows):
-        total, written = self.state.get() if self.state.exists() else ("0", None)
-        total, found = Decimal(total), []
-        for value, now in zip(rows.col(self.value).tolist(), rows.micros(self.clock).tolist()):
-            if written is None or now - written >= self.ttl_us:
-                total = Decimal(0)
-            total, written = total + _exact(value), now
-            found.append(float(total))
-        self.state.update((str(total), written))
-        return rows.frame(self.columns, **{self.name: found})
-
-
 def running_total_with_expiry(stream: DataFrame, key: str, value: str, clock: str, order: Sequence[str], ttl_us: int,
                               carry: Sequence[str] = (), name: str = "running", idle_ms: int | None = None) -> DataFrame:
     """After every row with a value, the key's total since its state last expired.
 
     A row at least ``ttl_us`` of ``clock`` after the key's previous one starts from zero.
     """
-    columns = [key, *carry]
+
+    def fold(kept, values, times):
+        total, written = kept or ("0", None)
+        total, found = Decimal(total), []
+        for v, now in zip(values, times):
+            if written is None or now - written >= ttl_us:
+                total = Decimal(0)
+            total, written = total + _exact(v), now
+            found.append((float(total),))
+        return (str(total), written), None, found
+
     rows = stream.where(F.col(value).isNotNull())
-    return process(rows, [key], _ExpiringTotal(value, clock, ttl_us, columns, name, order, idle_ms), columns, f"{name} DOUBLE")
+    return fold_keys(rows, key, order, [value, clock], fold, [key, *carry], f"{name} DOUBLE", idle_ms=idle_ms)
 
 
 def trailing_values(stream: DataFrame, key: str, value: str, clock: str, order: Sequence[str], last_n: int | None = None,
