@@ -126,13 +126,6 @@ def trailing_values(stream: DataFrame, key: str, value: str, clock: str, order:
     return fold_keys(rows, key, order, [value, clock], fold, [key, *carry], f"{name} ARRAY<STRING>", idle_ms=idle_ms, piece=256)
 
 
-def _session_frame(key: str, value: tuple, sessions: Sequence[tuple], names: Sequence[str]) -> pd.DataFrame:
-    """Rows of (start, end, ...) in microseconds, with NULL-able counts."""
-    columns = list(zip(*sessions)) or [()] * (len(names) + 2)
-    times = {n: pd.to_datetime(pd.array(c, dtype="Int64"), unit="us", utc=True) for n, c in zip(("session_start", "session_end"), columns)}
-    return pd.DataFrame({key: [value[0]] * len(sessions), **times, **{n: pd.array(c, dtype="Int64") if n == "events" else list(c) for n, c in zip(names, columns[2:])}})
-
-
 def _sessions(stream: DataFrame, key: str, order: Sequence[str], inputs: Sequence[str], fold, idle_ms: int | None, *sums: str) -> DataFrame:
     """Fold rows into sessions, whose start and end the fold gives in microseconds."""
     added = ", ".join(["session_start LONG", "session_end LONG", "events LONG", *[f"session_{c} DOUBLE" for c in sums]])
@@ -162,41 +155,30 @@ def gap_sessions(stream: DataFrame, key: str, clock: str, gap_us: int, order: Se
     return _sessions(stream, key, order, [clock], fold, idle_ms)
 
 
-class _EventSessions(KeyedProcessor):
-    def __init__(self, key, ts, value, gap_us, idle_ms):
-        super().__init__([ts], idle_ms)
-        self.key, self.ts, self.value, self.gap_us = key, ts, value, gap_us
+def event_time_sessions(stream: DataFrame, key: str, ts: str, value: str, gap_us: int, idle_ms: int | None = None) -> DataFrame:
+    """Per key, event-time sessions closed by more than ``gap_us`` of silence, with rows and sum of ``value``.
 
-    def init(self, handle) -> None:
-        self.sessions = handle.getMapState("sessions", "start LONG", "last LONG, events LONG, total STRING", self.idle_ms)
+    A late row extends a session, merges two or begins one of its own.  Each micro-batch emits the sessions
+    it changed; one that became part of an earlier session is emitted with NULL ``events``.  A table
+    keyed by (key, session_start) without those rows holds the current sessions.
+    """
 
-    def take(self, key, rows):
-        before = load(self.sessions)
-        parts = [(start, *kept) for start, kept in before.items()]
-        for now, value in zip(rows.micros(self.ts).tolist(), rows.col(self.value).tolist()):
-            parts.append((now, now, 1, "0" if value is None or value != value else repr(float(value))))
+    def fold(kept, times, values):
+        before = {start: tuple(session) for start, *session in kept or ()}
+        parts = [(start, *session) for start, session in before.items()]
+        parts += [(now, now, 1, "0" if v is None or v != v else repr(float(v))) for now, v in zip(times, values)]
         after, start = {}, None
         for first, last, events, total in sorted(parts):
-            if start is not None and first - after[start][0] <= self.gap_us:
+            if start is not None and first - after[start][0] <= gap_us:
                 end, count, amount = after[start]
                 after[start] = (max(end, last), count + events, str(Decimal(amount) + Decimal(total)))
             else:
                 start, after[first] = first, (last, events, total)
-        save(self.sessions, before, after)
-        found = [(s, last + self.gap_us, n, float(total)) for s, (last, n, total) in after.items() if before.get(s) != (last, n, total)]
+        found = [(s, last + gap_us, n, float(total)) for s, (last, n, total) in after.items() if before.get(s) != (last, n, total)]
         found += [(s, None, None, None) for s in before.keys() - after.keys()]
-        return _session_frame(self.key, key, found, ["events", self.value])
-
-
-def event_time_sessions(stream: DataFrame, key: str, ts: str, value: str, gap_us: int, idle_ms: int | None = None) -> DataFrame:
-    """Per key, event-time sessions closed by more than ``gap_us`` of silence, with rows and sum of ``value``.
+        return [(s, *session) for s, session in after.items()], [0] * len(found), found
 
-    A late row extends a session, merges two or begins one of its own.  Each micro-batch emits the sessions
-    it changed; one that became part of an earlier session is emitted with NULL ``events``.  A table
-    keyed by (key, session_start) without those rows holds the current sessions.
-    """
-    added = f"session_start TIMESTAMP, session_end TIMESTAMP, events LONG, {value} DOUBLE"
-    return process(stream.where(F.col(ts).isNotNull()), [key], _EventSessions(key, ts, value, gap_us, idle_ms), [key], added, "update")
+    return _sessions(stream.where(F.col(ts).isNotNull()), key, [ts], [ts, value], fold, idle_ms, value)
 
 
 class _TwoLevels(KeyedProcessor):
