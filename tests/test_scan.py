@@ -95,6 +95,14 @@ def test_within_time_halo(spark, rows, seg):
     assert not compare_frames(whole.select(cols).toPandas(), e)
 
 
+def test_within_time_shares_out_a_busy_key(spark):
+    """The lists of one key with many rows come from several tasks."""
+    df = spark.range(50_000).select(F.lit(1).alias("k"), "id")
+    got = trailing.within_time(df, ["k"], ["id"], F.col("id"), F.col("id"), 3, "recent").withColumn("part", F.spark_partition_id())
+    found = got.agg(F.count_distinct("part"), F.count("id"), F.count_if(F.col("recent") == F.sequence(F.greatest(F.col("id") - 2, F.lit(0)), "id"))).first()
+    assert found[0] > 1 and found[1] == found[2] == 50_000
+
+
 def test_hot_user_running_spend_split(spark, small):
     """A tiny segment size forces the hot-key path on real tables; the result is unchanged."""
     from tidemark.plans import common as C

@@ -446,7 +446,7 @@ FROM behavior WHERE event_type IS NOT NULL"""
 
 def user_recent_actions_ttl(spark: SparkSession, base: str, ttl_us: int = 30 * C.MINUTE_US) -> DataFrame:
     """After every record, the user's actions of the last 30 minutes of arrival time, oldest first."""
-    ev = C.behavior(spark, base, F.col("event_type").isNotNull())
+    ev = C.behavior(spark, base, F.col("event_type").isNotNull()).select(*ARRIVAL_ORDER, "user_id", "event_type")
     r = trailing.within_time(ev, ["user_id"], list(ARRIVAL_ORDER), _arrival_us(), F.col("event_type"), ttl_us, "actions")
     return r.select("kafka_partition", "kafka_offset", "user_id", "actions")
 
