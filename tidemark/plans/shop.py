@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,18 +124,20 @@ FROM behavior WHERE etype IS NOT NULL GROUP BY ALL"""
 
 
 def product_daily_reach_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users (HyperLogLog++) per product and UTC day, with exact event counts.
+    """Approximate distinct users (HyperLogLog) per product and UTC day, with exact event counts.
 
-    The sketch has a fixed size per group, so memory does not grow with the
-    number of users; at ``rsd=0.01`` the relative standard error is 1%.
+    A sketch is as small as its few users need and has a largest size, so memory grows neither
+    with the number of users nor by much with the number of products; at ``rsd=0.01`` the
+    relative standard error is at most 1%.
     """
     ev = C.behavior(spark, base, fits_timestamp(F.col("ts_ms")))
     return ev.groupBy("product_id", F.to_date(event_time("ts_ms")).alias("day")).agg(*daily_reach_aggs(rsd))
 
 
 def daily_reach_aggs(rsd: float = 0.01) -> list:
-    """The reach aggregates: a HyperLogLog++ estimate of distinct users and the exact event count."""
-    return [F.approx_count_distinct("user_id", rsd).alias("users_est"), F.count(F.lit(1)).alias("events")]
+    """The reach aggregates: a HyperLogLog estimate of distinct users and the exact event count."""
+    sketch = F.hll_sketch_agg("user_id", min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd)))))
+    return [F.hll_sketch_estimate(sketch).alias("users_est"), F.count(F.lit(1)).alias("events")]
 
 
 def category_brand_grouping_sets(spark: SparkSession, base: str) -> DataFrame:
