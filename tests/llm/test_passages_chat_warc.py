@@ -61,6 +61,31 @@ def test_earlier_holders_of_parts_do_not_hide_a_passage(spark):
     assert all(r.end - r.start == 70 and r.similarity == 1 for r in found)
 
 
+def test_every_earlier_holder_of_a_passage_is_linked(spark):
+    rng = random.Random(8)
+
+    def words(n):
+        return [f"r{rng.randrange(10**9)}" for _ in range(n)]
+
+    # Between and before the holders of each passage come ``crowd`` documents with each of its thirds.
+    rows, want = [], set()
+    for crowd in (2, 12):
+        for _ in range(6):
+            passage, holders = words(75), []
+            for _ in range(3):
+                for _ in range(crowd):
+                    for part in (passage[:30], passage[22:52], passage[45:]):
+                        rows.append((len(rows), " ".join(words(40) + part + words(40))))
+                holders.append(len(rows))
+                # One more word changes, so that no holder is a copy of another.
+                edited = passage[: 10 + len(holders)] + words(1) + passage[11 + len(holders) :]
+                rows.append((len(rows), " ".join(words(50) + edited + words(30))))
+            a, b, c = holders
+            want |= {(b, a), (c, b), (c, a)}
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in found} == want
+
+
 def test_edited_passages_share_seeds():
     rng, missed = np.random.default_rng(3), 0
     for _ in range(400):
