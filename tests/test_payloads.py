@@ -77,3 +77,9 @@ def test_money_of_any_size_is_summed(spark):
     frame = spark.sql("SELECT * FROM VALUES (1, 1e40D), (1, 1D), (2, 1e-7D), (2, 1e-7D), (3, 0.1D), (3, 0.2D), (4, NULL) AS t(k, money)")
     got = {r.k: r.s for r in frame.groupBy("k").agg(exact_money_sum(F.col("money")).alias("s")).collect()}
     assert got == {1: 1e40, 2: 2e-7, 3: 0.3, 4: None}
+
+
+def test_a_payload_is_parsed_once_whatever_is_filtered(spark):
+    orders = parse_orders(spark.range(1).select(F.concat(F.lit('{"oid":"'), "id", F.lit('","money":1}')).alias("payload")))
+    plan = orders.where("money IS NOT NULL AND ts IS NULL").select("oid")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
