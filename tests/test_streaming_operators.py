@@ -142,3 +142,10 @@ def test_keyed_table_keeps_the_newest_version_and_replays_harmlessly(spark, tmp_
     assert got == [(1, "a", 10), (2, "b2", 9)]
     latest = KeyedTable(str(tmp_path / "t"), ["id"])
     assert sorted((r.id, r.name) for r in latest.read(spark).collect()) == [(1, "old"), (2, "b2")]
+
+
+def test_a_micro_batch_saves_only_the_state_it_changed(spark, tmp_path):
+    spark.range(10).write.parquet(f"{tmp_path}/in")
+    counts = spark.readStream.schema("id LONG").parquet(f"{tmp_path}/in").groupBy("id").count()
+    S.run_available(counts, f"{tmp_path}/checkpoint", "update", batch_writer=lambda df, batch_id: df.count())
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
