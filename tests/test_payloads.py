@@ -83,3 +83,9 @@ def test_a_payload_is_parsed_once_whatever_is_filtered(spark):
     orders = parse_orders(spark.range(1).select(F.concat(F.lit('{"oid":"'), "id", F.lit('","money":1}')).alias("payload")))
     plan = orders.where("money IS NOT NULL AND ts IS NULL").select("oid")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_a_game_record_is_split_once_whatever_is_filtered(spark):
+    games = parse_game_records(spark.range(1).select(F.concat("id", F.lit(",g,z,1")).alias("payload")))
+    plan = games.where("money > 0").select("game_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1

@@ -7,11 +7,12 @@ bad records, quarantine them, or count them without failing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip, to_number
 from tidemark.functions.time import event_time, fits_timestamp
+from tidemark.sources.records import with_made_once
 
 # Reasons in the order they are checked.
 REASONS = ("null", "field_count", "bad_ts", "empty_id", "bad_money")
@@ -19,36 +20,35 @@ REASONS = ("null", "field_count", "bad_ts", "empty_id", "bad_money")
 _INTEGER = r"^-?[0-9]+$"
 
 
-def _fields(payload: Column) -> list[Column]:
-    parts = F.split(payload, ",", -1)
-    return [strip(F.get(parts, i)) for i in range(4)], F.size(parts)
-
-
 def with_game_fields(df: DataFrame, payload: str = "payload", need_ids: bool = True) -> DataFrame:
     """Add ``valid``, ``reason`` and typed ``ts_ms, ts, game_id, zone_id, money`` (NULL when invalid).
 
     An empty game or zone id fails the record only with ``need_ids``.
     """
-    (f_ts, f_game, f_zone, f_money), n = _fields(F.col(payload))
+    names = ["_ts", "_game", "_zone", "_money"]
+    split = with_made_once(df, F.split(F.col(payload), ",", -1).alias("_parts"))
+    split = with_made_once(split, *[strip(F.get(F.col("_parts"), i)).alias(name) for i, name in enumerate(names)])
+    f_ts, f_game, f_zone, f_money = [F.col(name) for name in names]
     ts_ms = F.when(f_ts.rlike(_INTEGER), f_ts.try_cast("bigint"))
     ts_ms = F.when(fits_timestamp(ts_ms), ts_ms)
     money = to_number(f_money)
     reason = (
         F.when(F.col(payload).isNull(), F.lit("null"))
-        .when(n != 4, F.lit("field_count"))
+        .when(F.size("_parts") != 4, F.lit("field_count"))
         .when(ts_ms.isNull(), F.lit("bad_ts"))
         .when(F.lit(need_ids) & ((f_game == "") | (f_zone == "")), F.lit("empty_id"))
         .when(money.isNull(), F.lit("bad_money"))
     )
     valid = reason.isNull()
     return (
-        df.withColumn("reason", reason)
+        split.withColumn("reason", reason)
         .withColumn("valid", valid)
         .withColumn("ts_ms", F.when(valid, ts_ms))
         .withColumn("ts", F.when(valid, event_time(ts_ms)))
         .withColumn("game_id", F.when(valid, f_game))
         .withColumn("zone_id", F.when(valid, f_zone))
         .withColumn("money", F.when(valid, money))
+        .drop("_parts", *names)
     )
 
 
